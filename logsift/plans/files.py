@@ -159,24 +159,16 @@ def jdbc_export(spark: SparkSession, data_dir: str, table: str = "chat_log") ->
     """The chat log exported to a database table (twice, the second replacing the first), read back.
 
     Each partition writes through its own connection; the read-back is split into
-    ranges of ``log_id`` so it, too, runs one query per task.
+    ranges of ``log_id`` so it, too, runs one query per task.  The database is the
+    one the session names (see ``logsift.sources.database.database``).
     """
     chat = read_table(spark, data_dir, "chat_log")
-    url, props = database.database(spark, "chat_log_db")
+    url, props = database.database(spark)
     for _ in range(2):
         database.write_table(chat, url, table, props)
     return database.read_ranges(spark, url, table, "log_id", chat.schema, props)
 
 
-def jdbc_import(spark: SparkSession, url: str, table: str, properties: dict[str, str], schema,
-                key: str = "log_id", parts: int | None = None) -> DataFrame:
-    """A database table read in ``parts`` parallel ranges of ``key``, typed by the StructType ``schema``."""
-    return database.read_ranges(spark, url, table, key, schema, properties, parts)
-
-
-JDBC_EXPORT_SQL = "SELECT * FROM chat_log"
-
-
 def word_count(spark: SparkSession, text_path: str) -> DataFrame:
     """The word-count job over the text files at ``text_path``: single-space split, empty words kept."""
     lines = files.read_lines(spark, text_path)

@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from logsift.session import work_path
-
 BATCH_ROWS = 10_000
 
 
@@ -89,26 +87,21 @@ def read_ranges(
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Embedded Derby ships with Spark; it runs inside the Spark JVM, so it only serves local mode.
-DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 SETTING_PREFIX = "spark.logsift.jdbc."
 
 
-def database(spark: SparkSession, name: str) -> tuple[str, dict[str, str]]:
-    """JDBC URL and connection properties of the database the jobs export to.
+def database(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """JDBC URL and connection properties of the database the session names.
 
-    ``spark.logsift.jdbc.url`` names it (with ``.driver``, ``.user`` and
-    ``.password`` beside it); it must be reachable from every executor.  When it is
-    unset in local mode, a new embedded Derby database under the work folder is used.
+    ``spark.logsift.jdbc.url`` names it, with ``.driver``, ``.user`` and
+    ``.password`` beside it; it must be reachable from every executor.
     """
     url = spark.conf.get(SETTING_PREFIX + "url", None)
-    if url:
-        props = {}
-        for key in ("driver", "user", "password"):
-            value = spark.conf.get(SETTING_PREFIX + key, None)
-            if value:
-                props[key] = value
-        return url, props
-    if not spark.sparkContext.master.startswith("local"):
+    if not url:
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database reachable by the executors")
-    return f"jdbc:derby:{work_path(spark, name)};create=true", {"driver": DERBY_DRIVER}
+    props = {}
+    for key in ("driver", "user", "password"):
+        value = spark.conf.get(SETTING_PREFIX + key, None)
+        if value:
+            props[key] = value
+    return url, props

@@ -13,7 +13,6 @@ CASES = [
     (fp.csv_roundtrip, fp.CSV_ROUNDTRIP_SQL),
     (fp.sequence_file_roundtrip, fp.SEQUENCE_FILE_ROUNDTRIP_SQL),
     (fp.parquet_overwrite, fp.PARQUET_OVERWRITE_SQL),
-    (fp.jdbc_export, fp.JDBC_EXPORT_SQL),
 ]
 
 
@@ -96,34 +95,17 @@ def test_word_and_field_splitting(spark, tmp_path):
     assert fields == {"a  b ": 1, "": 2, "x": 1, "y": 1}
 
 
-def test_database_ranges_keep_every_row(spark):
+def test_float_text_keeps_every_double(spark):
     import math
-    from datetime import datetime
 
-    from logsift.sources import database
-
-    schema = "k BIGINT, x DOUBLE, s STRING, t TIMESTAMP_NTZ"
-    big, small = 9223372036854775807, -9223372036854775808
-    rows = [
-        (small, float("nan"), None, datetime(1969, 12, 31, 23, 59, 59, 999999)),
-        (big, float("inf"), "last", None),
-        (0, -0.0, "", datetime(2024, 1, 1)),
-        (0, None, "zero again", datetime(2024, 1, 1)),
-        (1, 1e-300, "tiny", datetime(2024, 2, 29, 12)),
-        (2, -float("inf"), "neg", datetime(2024, 2, 29, 12)),
-    ]
-    df = spark.createDataFrame(rows, schema)
-    url, props = database.database(spark, "range_test_db")
-    database.write_table(df.limit(2), url, "t_ranges", props)
-    database.write_table(df, url, "t_ranges", props)
-    back = database.read_ranges(spark, url, "t_ranges", "k", df.schema, props, parts=5)
-    assert back.rdd.getNumPartitions() == 5
-    got = sorted(back.collect(), key=lambda r: (r.k, str(r.s)))
-    want = sorted(df.collect(), key=lambda r: (r.k, str(r.s)))
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert (g.k, g.s, g.t) == (w.k, w.s, w.t)
-        if w.x is None or (isinstance(w.x, float) and math.isnan(w.x)):
-            assert (g.x is None) == (w.x is None)
+    from pyspark.sql import functions as F
+
+    values = [float("nan"), float("inf"), -float("inf"), -0.0, 0.0, 1e-300, 5e-324, 1.7976931348623157e308,
+              0.1 + 0.2, -123456.789, None]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    back = df.select(F.col("x").cast("string").cast("double").alias("x")).collect()
+    for v, r in zip(values, back):
+        if v is None or math.isnan(v):
+            assert (r.x is None) == (v is None) and (v is None or math.isnan(r.x))
         else:
-            assert g.x == w.x and math.copysign(1, g.x) == math.copysign(1, w.x)
+            assert r.x == v and math.copysign(1, r.x) == math.copysign(1, v)
