@@ -534,3 +534,55 @@ SELECT doc_id, make_timestamp(clf_utc_ms * 1000) AS event_time, make_timestamp(c
        CAST(make_timestamp(clf_utc_ms * 1000) AS DATE) AS day, clf_ts_s - clf_utc_ms // 1000 AS skew_s
 FROM log_records
 """
+
+
+def record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-record derived columns built from Spark's scalar functions, one output row per log record.
+
+    Text: the source in upper case, the message's first space-separated word (the whole message when it has no
+    space) and the composite ``clf_id_src_file`` key.  Arithmetic on the byte measures: sum, multiple, square, true
+    and floor division (floor, not truncation, so the -1 sentinel stays negative).  Collections: the measures as an
+    array (with the record id prepended, its second element, and the second-based time appended), the
+    ``(src_file, clf_id)`` key as a struct, and the measures as a map read by key (a missing key reads null).  JSON:
+    the record's identity written as a JSON object and read back field by field, a missing field reading null.
+    """
+    records = read_table(spark, data_dir, "log_records")
+    b1, b2 = F.col("clf_b1"), F.col("clf_b2")
+    measures = F.array(b1, b2)
+    measure_map = F.create_map(F.lit("b1"), b1, F.lit("b2"), b2)
+    identity = F.to_json(F.struct("doc_id", "src_file", "clf_id"))
+    return records.select(
+        "doc_id",
+        F.upper("src_file").alias("source_upper"),
+        F.split("message", " ", 2).getItem(0).alias("first_word"),
+        F.concat(F.col("clf_id").cast("string"), F.lit("_"), F.col("src_file")).alias("id_source"),
+        (b1 + b2).alias("b_sum"),
+        (b2 * 8).alias("bits"),
+        F.pow(b2, 2).alias("b2_squared"),
+        (b2 / 1024).alias("kib"),
+        ((b2 - F.pmod(b2, F.lit(1024))) / 1024).cast("bigint").alias("kib_floor"),
+        measures.alias("measures"),
+        F.array_prepend(measures, F.col("clf_id")).alias("keyed_measures"),
+        measures.getItem(1).alias("second_measure"),
+        F.concat(measures, F.array(F.col("clf_ts_s"))).alias("measures_and_time"),
+        F.struct("src_file", "clf_id").alias("record_key"),
+        measure_map.alias("measure_map"),
+        measure_map.getItem("b2").alias("b2_from_map"),
+        measure_map.getItem("b3").alias("b3_from_map"),
+        F.get_json_object(identity, "$.src_file").alias("json_src_file"),
+        F.get_json_object(identity, "$.clf_id").cast("bigint").alias("json_clf_id"),
+        F.get_json_object(identity, "$.host").alias("json_host"),
+    )
+
+
+RECORD_COLUMNS_SQL = """
+SELECT doc_id, upper(src_file) AS source_upper, split_part(message, ' ', 1) AS first_word,
+       CAST(clf_id AS VARCHAR) || '_' || src_file AS id_source,
+       clf_b1 + clf_b2 AS b_sum, clf_b2 * 8 AS bits, pow(clf_b2, 2) AS b2_squared, clf_b2 / 1024 AS kib,
+       CAST(floor(clf_b2 / 1024) AS BIGINT) AS kib_floor,
+       [clf_b1, clf_b2] AS measures, [clf_id, clf_b1, clf_b2] AS keyed_measures, clf_b2 AS second_measure,
+       [clf_b1, clf_b2, clf_ts_s] AS measures_and_time, row(src_file, clf_id) AS record_key,
+       MAP(['b1', 'b2'], [clf_b1, clf_b2]) AS measure_map, clf_b2 AS b2_from_map, CAST(NULL AS BIGINT) AS b3_from_map,
+       src_file AS json_src_file, clf_id AS json_clf_id, CAST(NULL AS VARCHAR) AS json_host
+FROM log_records
+"""

@@ -40,6 +40,7 @@ CASES = [
     (kp.filter_contains, kp.FILTER_CONTAINS_SQL),
     (kp.filter_all_of, kp.FILTER_ALL_OF_SQL),
     (kp.time_columns, kp.TIME_COLUMNS_SQL),
+    (kp.record_columns, kp.RECORD_COLUMNS_SQL),
 ]
 
 
