@@ -2,8 +2,10 @@
 
 ``fraction`` sampling is Spark's Bernoulli sampler: each row is kept
 independently, and the same seed on the same input layout gives the same rows.
-The split and exact-size sample below are driven by a hash of ``(seed, key)``,
-so they are repeatable whatever the partitioning and safe under task retries.
+The exact-size sample draws its uniform keys the same way, so a retried task
+(which rereads the same file split in the same order) draws the same keys.
+The split is driven by a hash of ``(seed, key)``, so it is repeatable whatever
+the partitioning.
 """
 
 from __future__ import annotations
@@ -11,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsift.operators.keyed import global_positions
+
+# Largest sample taken as a top-k: each task keeps at most this many candidates
+# and one task merges them.  Larger samples use a distributed sort instead.
+TOP_K_MAX_ROWS = 100_000
+
 
 def uniform(seed: int, *cols: Column | str) -> Column:
     """A value in ``[0, 1)`` from a 64-bit hash of the seed and the given columns."""
@@ -22,13 +30,19 @@ def fraction(df: DataFrame, p: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=p, seed=seed)
 
 
-def exact(df: DataFrame, n: int, seed: int) -> DataFrame:
+def exact(df: DataFrame, n: int, seed: int, partitions: int = 200) -> DataFrame:
     """Exactly ``n`` rows (all if fewer), uniformly without replacement.
 
-    Each row gets an independent uniform key and the ``n`` smallest keys win: a
-    distributed top-k, so each task keeps at most ``n`` candidates.
+    Each row gets an independent uniform key and the ``n`` smallest keys win.  Up
+    to ``TOP_K_MAX_ROWS`` this is a top-k (each task keeps at most ``n``
+    candidates); above it the keyed rows are range-sorted across ``partitions``
+    tasks and numbered, so no task holds more than its own range.
     """
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    keyed = df.withColumn("_u", F.rand(seed))
+    if n <= TOP_K_MAX_ROWS:
+        return keyed.orderBy("_u").limit(n).drop("_u")
+    numbered = global_positions(keyed, [F.col("_u")], partitions, name="_pos")
+    return numbered.filter(F.col("_pos") <= n).drop("_u", "_pos")
 
 
 def split_parts(df: DataFrame, weights: list[float], seed: int, key: str, name: str = "part") -> DataFrame:

@@ -32,7 +32,7 @@ def duplicate_log_audit(spark: SparkSession, data_dir: str, start: int | None =
     groups = audit.duplicate_groups(records, SliceSpec(HOUR_MS, start, end))
     report = audit.duplicate_report(groups)
     path = work_path(spark, "duplicate_log_audit")
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.write.mode("overwrite").parquet(path)
     return spark.read.schema(report.schema).parquet(path)
 
 

@@ -59,6 +59,17 @@ def test_sample_exact(spark, sf001):
     assert sorted(r.k for r in sampling.exact(small, 100, 1).collect()) == list(range(7))
 
 
+def test_sample_exact_above_top_k_bound(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "TOP_K_MAX_ROWS", 5)
+    # every value appears three times, so the sample may hold a value at most three times
+    rows = [(i % 400,) for i in range(1200)]
+    df = spark.createDataFrame(rows, "k int").repartition(6)
+    got = sampling.exact(df, 250, 3, partitions=4).collect()
+    assert len(got) == 250
+    assert not (as_bag(got) - as_bag(rows))
+    assert len(sampling.exact(df, 5000, 3, partitions=4).collect()) == 1200
+
+
 def test_random_split(spark, sf001):
     got = lp.random_split(spark, sf001).collect()
     n = n_rows(sf001, "posts")
