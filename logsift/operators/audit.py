@@ -12,7 +12,7 @@ id or a source holding a third of all rows costs no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.slices import SliceSpec, assign_slices, slice_end
@@ -73,6 +73,45 @@ def duplicate_report(groups: DataFrame, source: str = "src_file") -> DataFrame:
     )
 
 
+def file_key(col: str) -> Column:
+    """A source file name as matched against the source list: trimmed and lower-cased."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def resolve_owners(sources: DataFrame, attrs: list[str], source: str = "src_file") -> DataFrame:
+    """One owner row per matched file name from a source list with repeated or padded names.
+
+    Where one name carries conflicting entries, the entry first by ``attrs``
+    (nulls first) wins, so every record is attributed to exactly one owner.  The
+    list is small and its size is checked before it is broadcast.
+    """
+    named = sources.filter(F.col(source).isNotNull()).select(file_key(source).alias("_name"), *attrs)
+    w = Window.partitionBy("_name").orderBy(*[F.col(a).asc_nulls_first() for a in attrs])
+    return named.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def surplus_by_owner(groups: DataFrame, owners: DataFrame, attrs: list[str], source: str = "src_file") -> DataFrame:
+    """Duplicate groups and surplus copies per owner, with each owner's share of all surplus.
+
+    Groups are first reduced to one row per source file, so the join and the
+    final grouping see a few rows per file, never one per record.  Files with no
+    owner form the bucket whose ``attrs`` are all null.
+    """
+    per_source = groups.groupBy(source).agg(
+        F.sum(F.col("copies") - 1).alias("surplus"),
+        F.count(F.lit(1)).alias("dup_groups"),
+    )
+    joined = per_source.withColumn("_name", file_key(source)).join(owners, "_name", "left")
+    by_owner = joined.groupBy(*attrs).agg(
+        F.count(F.lit(1)).alias("source_files"),
+        F.sum("dup_groups").cast("bigint").alias("dup_groups"),
+        F.sum("surplus").cast("bigint").alias("surplus"),
+    )
+    total = F.sum("surplus").over(Window.partitionBy())
+    share = F.when(total > 0, F.col("surplus") / total)
+    return by_owner.select(*attrs, "source_files", "dup_groups", "surplus", share.cast("double").alias("surplus_share"))
+
+
 def duplicate_excess(groups: DataFrame, keys: tuple[str, ...] = ("src_file", "clf_id")) -> DataFrame:
     """Surplus per key summed over its slices, with the number of slices holding copies."""
     return groups.groupBy(*keys).agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.functions.slices import SliceSpec
 from logsift.operators import audit
+from logsift.operators.keyed import broadcast_if_small
 from logsift.session import work_path
 from logsift.sources.tables import read_table
 
@@ -201,3 +202,44 @@ SELECT slice_start,
        count(*) AS rows
 FROM k GROUP BY slice_start
 """
+
+
+def duplicate_audit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus copies per log category and owning team, copies compared within one hour.
+
+    Record source names are matched to the source list after trimming and
+    lower-casing, so padded or upper-cased names reach their owner; files the list
+    does not know form the bucket with a null category and team.  The surplus
+    column sums to the audit's overall surplus.
+    """
+    records = read_table(spark, data_dir, "log_records")
+    groups = audit.duplicate_groups(records, SliceSpec(HOUR_MS))
+    attrs = ["category", "team"]
+    owners = broadcast_if_small(audit.resolve_owners(read_table(spark, data_dir, "log_sources"), attrs))
+    return audit.surplus_by_owner(groups, owners, attrs)
+
+
+DUPLICATE_AUDIT_BY_CATEGORY_SQL = """
+WITH g AS (
+  SELECT src_file, count(*) AS copies
+  FROM log_records WHERE clf_utc_ms IS NOT NULL
+  GROUP BY clf_utc_ms - (clf_utc_ms % 3600000 + 3600000) % 3600000, src_file, clf_id
+  HAVING count(*) >= 2),
+per_source AS (
+  SELECT src_file, sum(copies - 1) AS surplus, count(*) AS dup_groups FROM g GROUP BY src_file),
+owners AS (
+  SELECT name, category, team FROM (
+    SELECT lower(trim(src_file)) AS name, category, team,
+           row_number() OVER (PARTITION BY lower(trim(src_file))
+                              ORDER BY category ASC NULLS FIRST, team ASC NULLS FIRST) AS r
+    FROM log_sources WHERE src_file IS NOT NULL)
+  WHERE r = 1),
+by_owner AS (
+  SELECT o.category, o.team, count(*) AS source_files,
+         CAST(sum(p.dup_groups) AS BIGINT) AS dup_groups, CAST(sum(p.surplus) AS BIGINT) AS surplus
+  FROM per_source p LEFT JOIN owners o ON lower(trim(p.src_file)) = o.name
+  GROUP BY o.category, o.team)
+SELECT category, team, source_files, dup_groups, surplus,
+       CAST(surplus AS DOUBLE) / NULLIF(sum(surplus) OVER (), 0) AS surplus_share
+FROM by_owner
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.access import parsed_request
 from logsift.functions.text import list_tokens, query_terms, terms_array, tokens
 from logsift.operators import facets
 from logsift.operators.audit import first_rows
@@ -204,3 +205,39 @@ WITH h AS (SELECT * FROM log_records WHERE src_file = '/var/log/core01/error.log
 SELECT CAST(position AS INTEGER) AS position, doc_id, clf_utc_ms, (SELECT count(*) FROM h) AS total
 FROM r WHERE position > 40 AND position <= 60
 """
+
+
+def access_log_status_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and bytes per request method and status code over the raw access log.
+
+    Lines that do not parse (empty, comment, short, malformed) keep their own
+    bucket with a null method and status, so the line counts add up to the
+    table's row count.  Repeated lines count every time.  The grouping is a
+    partial-then-final aggregation on a handful of keys.
+    """
+    lines = read_table(spark, data_dir, "access_log").select(parsed_request(F.col("line")).alias("r"))
+    return lines.groupBy("r.kind", "r.method", "r.status").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("r.bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
+ACCESS_LOG_STATUS_FACETS_SQL = r"""
+WITH p AS (
+  SELECT line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM access_log),
+k AS (
+  SELECT f, CASE
+      WHEN regexp_replace(line, '\t+$', '') = '' THEN 'empty'
+      WHEN starts_with(line, '#') THEN 'comment'
+      WHEN len(f) < 8 THEN 'short'
+      WHEN NOT regexp_full_match(f[7], '[0-9]{3}') THEN 'malformed'
+      ELSE 'request' END AS kind
+  FROM p)
+SELECT kind,
+       CASE WHEN kind = 'request' THEN f[5] END AS method,
+       CASE WHEN kind = 'request' THEN CAST(f[7] AS INTEGER) END AS status,
+       count(*) AS lines,
+       CAST(coalesce(sum(CASE WHEN kind = 'request' AND regexp_full_match(f[8], '[0-9]{1,18}')
+                              THEN CAST(f[8] AS BIGINT) END), 0) AS BIGINT) AS bytes
+FROM k GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ CASES = [
     (plans.duplicate_running_excess, plans.DUPLICATE_RUNNING_EXCESS_SQL),
     (plans.duplicate_field_pairs, plans.DUPLICATE_FIELD_PAIRS_SQL),
     (plans.time_slices, plans.TIME_SLICES_SQL),
+    (plans.duplicate_audit_by_category, plans.DUPLICATE_AUDIT_BY_CATEGORY_SQL),
 ]
 
 
@@ -75,3 +76,30 @@ def test_surplus_law(spark, sf001):
     g = groups.agg(F.sum("copies").alias("rows"), F.count("*").alias("n")).collect()[0]
     total = [r for r in audit.duplicate_report(groups).collect() if r.is_total][0]
     assert total.surplus == g.rows - g.n
+
+
+def test_owners_resolve_padded_names_and_conflicts(spark):
+    rows = [("a.log", 1, 5), ("a.log", 1, 6), ("A.LOG ", 2, 7), ("A.LOG ", 2, 8), ("A.LOG ", 2, 9)]
+    rows += [("b.log", 1, 5), ("b.log", 1, 6), ("c.log", 4, 1), ("c.log", 4, 2), ("d.log", 1, 1)]
+    groups = audit.duplicate_groups(log_rows(spark, rows), SliceSpec(1000))
+    sources = spark.createDataFrame(
+        [(" a.log", "web", "x"), ("a.log", "web", "x"), ("b.log", "db", "y"), ("b.log", "app", None),
+         ("d.log", "web", "x"), (None, "lost", "z")],
+        "src_file string, category string, team string",
+    )
+    owners = audit.resolve_owners(sources, ["category", "team"])
+    got = {(r.category, r.team): tuple(r)[2:] for r in audit.surplus_by_owner(groups, owners, ["category", "team"]).collect()}
+    # a.log and "A.LOG " both belong to (web, x); b.log's entries conflict and (app, null) sorts first; c.log is unknown
+    assert got == {
+        ("web", "x"): (2, 2, 3, 0.6),
+        ("app", None): (1, 1, 1, 0.2),
+        (None, None): (1, 1, 1, 0.2),
+    }
+
+
+def test_category_surplus_sums_to_audit_total(spark, sf001):
+    by_category = plans.duplicate_audit_by_category(spark, sf001).collect()
+    total = [r for r in plans.duplicate_log_audit(spark, sf001).collect() if r.is_total][0]
+    assert sum(r.surplus for r in by_category) == total.surplus
+    assert sum(r.dup_groups for r in by_category) == total.dup_groups
+    assert abs(sum(r.surplus_share for r in by_category) - 1.0) < 1e-9

@@ -2,6 +2,7 @@ import regex
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.functions.access import parsed_request
 from logsift.functions.text import highlight, query_terms, tokens
 from logsift.plans import facets as fp
 from logsift.plans import search as sp
@@ -18,6 +19,7 @@ CASES = [
     (fp.facet_terms_approx, fp.FACET_TERMS_APPROX_SQL),
     (fp.top_hits_per_source, fp.TOP_HITS_PER_SOURCE_SQL),
     (fp.page_hits, fp.PAGE_HITS_SQL),
+    (fp.access_log_status_facets, fp.ACCESS_LOG_STATUS_FACETS_SQL),
     (sp.tokenize_posts, sp.TOKENIZE_POSTS_SQL),
     (sp.build_postings, sp.BUILD_POSTINGS_SQL),
     (sp.match_any, sp.MATCH_ANY_SQL),
@@ -98,3 +100,40 @@ def test_facet_case_folding(spark):
     rows = df.select("doc_id", F.explode(list_tokens("interests")).alias("term"))
     got = [tuple(r) for r in facets.terms(rows, "term", size=2).collect()]
     assert got == [(1, "music", 2, 1), (2, "climbing", 1, 1)]
+
+
+def _parse_line_by_hand(line):
+    parts = line.rstrip("\t").split("\t")
+    if line.rstrip("\t") == "":
+        return ("empty", None, None, None)
+    if line.startswith("#"):
+        return ("comment", None, None, None)
+    if len(parts) < 8:
+        return ("short", None, None, None)
+    status = parts[6]
+    if not (len(status) == 3 and status.isascii() and status.isdigit()):
+        return ("malformed", None, None, None)
+    size = parts[7]
+    ok = size.isascii() and size.isdigit() and len(size) <= 18
+    return ("request", parts[4], int(status), int(size) if ok else None)
+
+
+def test_access_line_parsing_brute_force(spark):
+    # made-up access-log lines, dirty on purpose
+    lines = [
+        "10.0.0.1\t-\t-\t2024-03-04 00:00:00\tGET\t/a\t200\t512\t-\tagent",
+        "10.0.0.1\t-\t-\t2024-03-04 00:00:00\tPOST\t/b\t404\t-\t-\tagent\t\t",
+        "10.0.0.1\t-\t-\t2024-03-04 00:00:00\tGET\t/c\t500\t99999999999999999999\t-\t-",
+        "10.0.0.1\t-\t-\t2024-03-04 00:00:00\tGET\t/d\tok\t12",
+        "10.0.0.1\t-\t-\t2024-03-04 00:00:00\tGET\t/e\t2000\t12",
+        "10.0.0.1\t-\t-\t\tGET\t\t301\t7",
+        "10.0.0.1\t-\t-\t2024-03-04\tGET\t/f",
+        "\t\t\t",
+        "",
+        "# rotated",
+        "#",
+        "\t-\t-\t2024-03-04 00:00:00\tGET\t/g\t304\t0\t-\t-",
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [tuple(r.p) for r in df.select(parsed_request(F.col("line")).alias("p")).collect()]
+    assert got == [_parse_line_by_hand(x) for x in lines]
