@@ -45,37 +45,51 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Join types a salted join can serve: each row of the big side meets every copy of
+# its key's small rows exactly once, whatever its salt.  Outer joins that keep
+# unmatched small rows would repeat them once per salt.
+SALTABLE_JOINS = {"inner", "left", "left_outer", "leftouter", "semi", "left_semi", "leftsemi",
+                  "anti", "left_anti", "leftanti"}
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     how: str = "inner",
     hot_share: float = 0.001,
-    salts: int = 32,
+    rows_per_task: int = 1_000_000,
+    max_salts: int = 10_000,
+    seed: int = 17,
 ) -> DataFrame:
-    """Equi-join that spreads hot keys of ``big`` over ``salts`` tasks.
+    """Equi-join that spreads each hot key of ``big`` over as many tasks as its size needs.
 
     Keys holding at least ``hot_share`` of ``big``'s rows are hot; there are at most
     ``1 / hot_share`` of them, so their list is broadcast with a proven bound.  A hot
-    key's rows get a salt derived from their own content (stable under retries), and
-    the matching ``small`` rows are copied once per salt.  Other keys use salt 0.
+    key with ``n`` rows is split into ``ceil(n / rows_per_task)`` salts (at most
+    ``max_salts``); its ``small`` rows are copied once per salt, so any salt a big
+    row draws meets all of them and the result does not depend on the draw.
+    Repeated rows draw independent salts.  Other keys use salt 0.
     """
+    if how.lower() not in SALTABLE_JOINS:
+        raise ValueError(f"a salted join cannot be a {how!r} join")
     total = big.select(F.count(F.lit(1))).scalar()
+    salts = F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))))
     hot = (
         big.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") >= total * F.lit(hot_share))
-        .select(key, F.lit(True).alias("_hot"))
+        .select(key, salts.cast("int").alias("_salts"))
     )
     hot_b = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = big.join(hot_b, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
+        "_salt",
+        F.when(F.col("_salts").isNotNull(), F.floor(F.rand(seed) * F.col("_salts"))).otherwise(F.lit(0)).cast("int"),
+    ).drop("_salts")
     small_s = small.join(hot_b, key, "left").withColumn(
         "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+        F.explode(F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))),
+    ).drop("_salts")
     return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
 
 

@@ -62,11 +62,27 @@ def test_copartitioned_join_has_no_exchange(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_salted_join_equals_plain_join_on_a_hot_key(spark):
-    big = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 0), (3, 1), (None, 5)], "k int, v int")
-    small = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k int, name string")
-    got = keyed.salted_join(big, small, "k", hot_share=0.1, salts=8)
-    assert as_bag(got.select("k", "v", "name").collect()) == as_bag(big.join(small, "k").select("k", "v", "name").collect())
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join_on_a_hot_key(spark, how):
+    # key 1 is hot and its rows repeat exactly; key 2 is hot but has no small rows
+    rows = [(1, i % 7) for i in range(500)] + [(2, i) for i in range(120)] + [(3, 1), (5, 2), (None, 5)]
+    big = spark.createDataFrame(rows, "k int, v int").repartition(5)
+    small = spark.createDataFrame([(1, "a"), (1, "a2"), (3, "c"), (4, "d"), (None, "n")], "k int, name string")
+    got = keyed.salted_join(big, small, "k", how=how, hot_share=0.1, rows_per_task=40)
+    want = big.join(small, "k", how)
+    assert got.columns == want.columns
+    assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_salted_join_with_capped_salts_and_outer_joins_refused(spark):
+    big = spark.createDataFrame([(1, i) for i in range(400)] + [(2, 0)], "k int, v int").repartition(4)
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
+    joined = keyed.salted_join(big, small, "k", hot_share=0.1, rows_per_task=50, max_salts=6, seed=3)
+    assert joined.count() == 401
+    with pytest.raises(ValueError):
+        keyed.salted_join(big, small, "k", how="full")
+    with pytest.raises(ValueError):
+        keyed.salted_join(big, small, "k", how="right")
 
 
 def test_subtract_keeps_every_copy(spark):
