@@ -81,7 +81,8 @@ def salted_join(
         .filter(F.col("_n") >= total * F.lit(hot_share))
         .select(key, salts.cast("int").alias("_salts"))
     )
-    hot_b = F.broadcast(hot)
+    # At most 1 / hot_share rows: computed once, so both sides see the same list.
+    hot_b = F.broadcast(big.sparkSession.createDataFrame(hot.collect(), hot.schema))
     big_s = big.join(hot_b, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNotNull(), F.floor(F.rand(seed) * F.col("_salts"))).otherwise(F.lit(0)).cast("int"),
