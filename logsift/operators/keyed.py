@@ -35,14 +35,16 @@ def not_nan(col: str) -> Column:
     return F.when(~F.isnan(col), F.col(col))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, max_bytes: int = 64 << 20) -> DataFrame:
     """Hint a broadcast only when the side is proven small; otherwise leave it to the planner.
 
-    The check is a count of the side (an aggregate returning one number), so what
-    is sent to every executor has a known bound.
+    One aggregate counts the side's rows and measures its size as the length of
+    each row written as JSON, so what is sent to every executor has a known bound
+    in both rows and bytes.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
+    return F.broadcast(df) if stats.n <= max_rows and stats.b <= max_bytes else df
 
 
 # Join types a salted join can serve: each row of the big side meets every copy of

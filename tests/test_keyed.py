@@ -104,3 +104,19 @@ def test_global_positions_are_dense(spark):
     expected = sorted(range(1000), key=str)
     assert [r.k for r in sorted(got, key=lambda r: r.position)] == expected
     assert sorted(r.position for r in got) == list(range(1, 1001))
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark, capsys):
+    big = spark.createDataFrame([(i % 5, i) for i in range(200)], "k int, v int")
+    small = spark.createDataFrame([(i, "x" * 40) for i in range(5)], "k int, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for side in (keyed.broadcast_if_small(small), keyed.broadcast_if_small(small, max_bytes=100),
+                     keyed.broadcast_if_small(small, max_rows=4)):
+            big.join(side, "k").explain()
+            plans.append(capsys.readouterr().out)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0]
+    assert "BroadcastHashJoin" not in plans[1] and "BroadcastHashJoin" not in plans[2]
