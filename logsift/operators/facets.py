@@ -50,7 +50,8 @@ def terms(
     top = top_buckets(buckets, key_col, "doc_count", size)
     cols = ["rank", key_col, "doc_count", *(metrics or {}).keys()]
     if with_remainder:
-        total = buckets.select(F.coalesce(F.sum("doc_count"), F.lit(0))).scalar()
+        # The buckets' doc counts sum to the non-null term rows: a count, with no shuffle by term.
+        total = doc_terms.filter(F.col(key_col).isNotNull()).count()
         returned = F.sum("doc_count").over(Window.partitionBy())
         top = top.withColumn("other_doc_count", (total - returned).cast("bigint"))
         cols.append("other_doc_count")
