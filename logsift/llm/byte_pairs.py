@@ -25,7 +25,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 TWO_SPACES = re.compile(f"[{SPACE}][{SPACE}]")
 
 #: Pieces whose rows one recursive query holds at once, and encoded words that a worker remembers.
-PIECES, REMEMBERED = 40_000, 300_000
+PIECES, REMEMBERED = 20_000, 150_000
 
 #: One row per token.  A word that still has a mergeable pair gets its best one (rank and place in one
 #: number, so the lowest rank wins and then the leftmost place); a word without one is done.  Rows stay in
@@ -92,7 +92,7 @@ class Coder:
         self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*pairs))
         self._store("merges", pa.table({"first": first, "second": second, "merged": merged}))
         self._store("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.hex() for t in ranks]}))
@@ -189,11 +189,11 @@ def byte_pair_tokens(
         start = size = 0
         for i, x in enumerate(ids):  # a bounded number of token rows at once
             size += len(x)
-            if size > 1_000_000 or i + 1 == len(ids):
+            if size > 500_000 or i + 1 == len(ids):
                 decoded += own.decode(ids[start : i + 1])
                 start, size = i + 1, 0
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         flat = np.concatenate([*ids, np.empty(0, np.int32)])
         return pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32())), pa.array(decoded, pa.binary())
 
-    return map_texts(docs, {"doc_id": id_col}, text_col, "ids ARRAY<INT>, decoded BINARY", each)
+    return map_texts(docs, {"doc_id": id_col}, text_col, "ids ARRAY<INT>, decoded BINARY", each, at_once=3 << 20)

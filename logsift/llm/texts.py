@@ -28,13 +28,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 
 def map_texts(
-    docs: DataFrame, carried: dict[str, str], text_col: str, schema: str, each: Callable[[list[bytes]], Iterable]
+    docs: DataFrame, carried: dict[str, str], text_col: str, schema: str, each: Callable[[list[bytes]], Iterable],
+    at_once: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``each`` to the texts of ``docs`` and return carried columns beside its results.
 
     ``carried`` maps output names to input columns that travel unchanged; ``schema`` names and
     types what ``each`` returns: one sequence per column, in step with its list of texts (UTF-8
-    bytes, a null text as empty bytes).  Only the named input columns are read, so other columns
+    bytes, a null text as empty bytes), which it gets in slices of about ``at_once`` bytes.  Only the named input columns are read, so other columns
     of ``docs`` may have any name.
     """
     inputs = docs.select(
@@ -49,7 +50,7 @@ def map_texts(
         types = to_arrow_schema(added)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, at_once):
                 results = each(texts.slice(start, stop - start).to_pylist())
                 columns = [batch.column(i).slice(start, stop - start) for i in range(len(carried))]
                 columns += [

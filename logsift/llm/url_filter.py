@@ -3,7 +3,7 @@
 Every host has a tree of path templates, built level by level.  A segment stays literal if many of its
 node's URLs share it and the labels below it differ from those of its siblings; otherwise it is a
 variable, or too like its siblings to stand alone, and merges into the node's wildcard.  A template is
-rejected if its share of blocked labels, smoothed by the shares above it, is high.
+rejected if its share of blocked labels, smoothed by its host's and that by the overall share, is high.
 """
 
 from __future__ import annotations
@@ -102,8 +102,7 @@ def judge_urls(
     leaves = urls.groupBy(*keys).agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
     total, bad = leaves.agg(F.sum("labelled"), F.sum("bad")).first()
     purity = F.lit(bad / total if total else 0.0)
-    for depth in range(1, len(keys) + 1):
-        node = Window.partitionBy(*keys[:depth])
+    for node in (Window.partitionBy("host"), Window.partitionBy(*keys)):
         purity = (F.sum("bad").over(node) + prior_weight * purity) / (F.sum("labelled").over(node) + prior_weight)
     judged = publish(spark, leaves.select(*keys, purity.alias("purity")), "url-purity")
     verdict = F.coalesce("verdict", F.when(F.col("purity") >= reject_at, "block").otherwise("allow"))
