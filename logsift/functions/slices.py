@@ -17,32 +17,34 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class SliceSpec:
-    """Interval in milliseconds and optional inclusive bounds in epoch milliseconds."""
+    """Interval in milliseconds and inclusive bounds in epoch milliseconds, each of them optional.
 
-    interval_ms: int
+    Without an interval the whole range is one slice.
+    """
+
+    interval_ms: int | None = None
     start: int | None = None
     end: int | None = None
 
     def __post_init__(self):
-        if self.interval_ms is None or self.interval_ms <= 0:
+        if self.interval_ms is not None and self.interval_ms <= 0:
             raise ValueError("interval_ms must be a positive number of milliseconds")
-        if (self.start is None) != (self.end is None):
-            raise ValueError("give both start and end, or neither")
-
-    @property
-    def bounded(self) -> bool:
-        return self.start is not None
 
     @property
     def empty(self) -> bool:
-        return self.bounded and self.start >= self.end
+        return self.start is not None and self.end is not None and self.start >= self.end
 
     @property
-    def first_edge(self) -> int:
+    def first_edge(self) -> int | None:
+        if self.start is None or self.interval_ms is None:
+            return self.start
         return (self.start // self.interval_ms) * self.interval_ms
 
     @property
-    def last_slice_start(self) -> int:
+    def last_slice_start(self) -> int | None:
+        """Start of the slice that the range's end belongs to; null if the range or the slices have no end."""
+        if self.end is None or self.interval_ms is None or self.empty:
+            return None
         return ((self.end - 1) // self.interval_ms) * self.interval_ms
 
 
@@ -53,24 +55,29 @@ def floor_to(t: Column, interval_ms: int) -> Column:
 
 def in_range(t: Column, spec: SliceSpec) -> Column:
     """Predicate for records inside the audited range (null times never match)."""
-    if not spec.bounded:
-        return t.isNotNull()
     if spec.empty:
         return F.lit(False)
-    return (t >= F.lit(spec.first_edge)) & (t <= F.lit(spec.end))
+    inside = t.isNotNull()
+    if spec.start is not None:
+        inside = inside & (t >= F.lit(spec.first_edge))
+    if spec.end is not None:
+        inside = inside & (t <= F.lit(spec.end))
+    return inside
 
 
 def slice_start(t: Column, spec: SliceSpec) -> Column:
+    if spec.interval_ms is None:
+        return F.lit(spec.start).cast("bigint")
     start = floor_to(t, spec.interval_ms)
-    if not spec.bounded or spec.empty:
-        return start
-    return F.least(start, F.lit(spec.last_slice_start))
+    return start if spec.last_slice_start is None else F.least(start, F.lit(spec.last_slice_start))
 
 
 def slice_end(start: Column, spec: SliceSpec) -> Column:
-    """Exclusive end of a slice; the last slice of a bounded range ends at ``end + 1``."""
+    """Exclusive end of a slice; the last slice of a range with an end stops at ``end + 1``."""
+    if spec.interval_ms is None:
+        return F.lit(None if spec.end is None else spec.end + 1).cast("bigint")
     plain = start + F.lit(spec.interval_ms)
-    if not spec.bounded or spec.empty:
+    if spec.last_slice_start is None:
         return plain
     return F.when(start == F.lit(spec.last_slice_start), F.lit(spec.end + 1)).otherwise(plain)
 

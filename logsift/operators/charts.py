@@ -20,7 +20,8 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int, integral: bool = Tru
     """
     span = hi - lo
     if integral:
-        raw = F.floor((x - lo).cast("decimal(38,0)") * bins / span.cast("decimal(38,0)"))
+        # Integer division: a decimal quotient would be rounded before it is cut.
+        raw = F.call_function("div", (x - lo).cast("decimal(38,0)") * bins, span.cast("decimal(38,0)"))
     else:
         raw = F.floor((x - lo).cast("double") * bins / span.cast("double"))
     return F.when(span == 0, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")

@@ -13,19 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.operators.keyed import global_positions
+
 
 def bucket_order(count_col: str, key_col: str) -> list[Column]:
     return [F.col(count_col).desc(), F.col(key_col).asc()]
 
 
-def top_buckets(buckets: DataFrame, key_col: str, count_col: str, size: int, rank: str = "rank") -> DataFrame:
-    """The first ``size`` buckets in facet order with a 1-based rank.
+def top_buckets(buckets: DataFrame, key_col: str, count_col: str, size: int | None, rank: str = "rank") -> DataFrame:
+    """The first ``size`` buckets in facet order with a 1-based rank; all of them if ``size`` is None.
 
-    The rank window runs after the top-k cut, over at most ``size`` rows.
+    The rank window runs after the top-k cut, over at most ``size`` rows; without a
+    size, ranks come from a distributed sort.
     """
-    if size is None or size <= 0:
-        raise ValueError("a ranked facet needs a positive size; use min_count_buckets for all buckets")
     order = bucket_order(count_col, key_col)
+    if size is None:
+        return global_positions(buckets, order, name=rank).withColumn(rank, F.col(rank).cast("int"))
+    if size <= 0:
+        raise ValueError("a facet's size must be positive")
     top = buckets.orderBy(*order).limit(size)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -33,7 +38,7 @@ def top_buckets(buckets: DataFrame, key_col: str, count_col: str, size: int, ran
 def terms(
     doc_terms: DataFrame,
     key_col: str,
-    size: int = 10,
+    size: int | None = 10,
     metrics: dict[str, Column] | None = None,
     with_remainder: bool = True,
 ) -> DataFrame:
@@ -49,7 +54,10 @@ def terms(
     buckets = doc_terms.filter(F.col(key_col).isNotNull()).groupBy(key_col).agg(*aggs)
     top = top_buckets(buckets, key_col, "doc_count", size)
     cols = ["rank", key_col, "doc_count", *(metrics or {}).keys()]
-    if with_remainder:
+    if with_remainder and size is None:
+        top = top.withColumn("other_doc_count", F.lit(0).cast("bigint"))
+        cols.append("other_doc_count")
+    elif with_remainder:
         # The buckets' doc counts sum to the non-null term rows: a count, with no shuffle by term.
         total = doc_terms.filter(F.col(key_col).isNotNull()).count()
         returned = F.sum("doc_count").over(Window.partitionBy())

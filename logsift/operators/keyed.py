@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.sources.sinks import publish
+
 DAY_MS = 86_400_000
 
 
@@ -59,32 +61,26 @@ def salted_join(
     small: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = 0.001,
     rows_per_task: int = 1_000_000,
-    max_salts: int = 10_000,
     seed: int = 17,
 ) -> DataFrame:
     """Equi-join that spreads each hot key of ``big`` over as many tasks as its size needs.
 
-    Keys holding at least ``hot_share`` of ``big``'s rows are hot; there are at most
-    ``1 / hot_share`` of them, so their list is broadcast with a proven bound.  A hot
-    key with ``n`` rows is split into ``ceil(n / rows_per_task)`` salts (at most
-    ``max_salts``); its ``small`` rows are copied once per salt, so any salt a big
-    row draws meets all of them and the result does not depend on the draw.
-    Repeated rows draw independent salts.  Other keys use salt 0.
+    A key with ``n`` rows in ``big`` is hot if ``n`` exceeds ``rows_per_task``; it is split into
+    ``ceil(n / rows_per_task)`` salts.  Its ``small`` rows are copied once per salt, so any salt a big
+    row draws meets all of them and the result does not depend on the draw.  Repeated rows draw
+    independent salts.  Other keys use salt 0.  The list of hot keys is stored once, so both sides see
+    the same one, and broadcast only if its size allows it.
     """
     if how.lower() not in SALTABLE_JOINS:
         raise ValueError(f"a salted join cannot be a {how!r} join")
-    total = big.select(F.count(F.lit(1))).scalar()
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_task))))
     hot = (
         big.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= total * F.lit(hot_share))
-        .select(key, salts.cast("int").alias("_salts"))
+        .filter(F.col("_n") > rows_per_task)
+        .select(key, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_salts"))
     )
-    # At most 1 / hot_share rows: computed once, so both sides see the same list.
-    hot_b = F.broadcast(big.sparkSession.createDataFrame(hot.collect(), hot.schema))
+    hot_b = broadcast_if_small(publish(big.sparkSession, hot, "hot_keys"))
     big_s = big.join(hot_b, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNotNull(), F.floor(F.rand(seed) * F.col("_salts"))).otherwise(F.lit(0)).cast("int"),
@@ -169,17 +165,18 @@ def gaps_to_previous(
     return joined.withColumn(out, F.col(time_col) - F.coalesce("_prev", "_carry")).drop("_b", "_prev", "_carry")
 
 
-def global_positions(df: DataFrame, order: list[Column], partitions: int, name: str = "position") -> DataFrame:
+def global_positions(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "position") -> DataFrame:
     """A dense 1-based position for every row in a total order, without a single-task sort.
 
     Rows are range-partitioned and sorted within partitions; each row's index in
     its partition comes from ``monotonically_increasing_id``, partition sizes from
     a small aggregate and their running offsets from a window over one row per
     partition.  The sorted rows are checkpointed first so that both uses see the
-    same layout, whatever the retries.
+    same layout, whatever the retries.  Without ``partitions`` the session's settings
+    and adaptive execution choose their number from the data.
     """
     sorted_rows = (
-        df.repartitionByRange(partitions, *order)
+        df.repartitionByRange(*([partitions] if partitions else []), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", 33))

@@ -9,11 +9,13 @@ only plain values, so workers can import them without the driver's state.
 from __future__ import annotations
 
 import json
-import os
+import re
+import shlex
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -52,25 +54,31 @@ def combine_by_key(
     finish: Callable,
     combiner_schema: str,
     result_schema: str,
+    max_keys: int = 100_000,
 ) -> DataFrame:
     """A user-supplied combiner: partial combiners per partition, merged per key.
 
     ``create(v)`` starts a combiner from a key's first value in a partition,
     ``merge_value(c, v)`` folds in further values, ``merge_combiners(a, b)`` merges
     partials and ``finish(key, c)`` turns the final combiner into a result row.
-    The partial step runs in each task (map-side combine), so each key shuffles at
-    most one combiner per input partition, however hot it is.
+    The partial step runs in each task (map-side combine), so a hot key shuffles few
+    combiners.  A task that holds ``max_keys`` combiners passes them on and starts anew.
     """
     combiner_cols = [f.split()[0] for f in combiner_schema.split(",")]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(acc: dict) -> pd.DataFrame:
+            return pd.DataFrame([(k, *c) for k, c in acc.items()], columns=[key, *combiner_cols])
+
         acc: dict = {}
         for pdf in batches:
             for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
                 v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
                 acc[k] = merge_value(acc[k], v) if k in acc else create(v)
-        rows = [(k, *c) for k, c in acc.items()]
-        yield pd.DataFrame(rows, columns=[key, *combiner_cols])
+                if len(acc) >= max_keys:
+                    yield rows(acc)
+                    acc = {}
+        yield rows(acc)
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = [tuple(None if pd.isna(x) else x for x in r) for r in pdf[combiner_cols].itertuples(index=False)]
@@ -96,8 +104,8 @@ def map_partitions(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd
 
 
 def pipe_lines(df: DataFrame, col: str, command: list[str], env: dict[str, str] | None = None) -> DataFrame:
-    """Stream each partition's lines through an external program and return its output lines."""
-    rdd = df.select(col).rdd.map(lambda r: r[0]).pipe(" ".join(command), env=env or {}, checkCode=True)
+    """Stream each partition's lines through an external program and return its output lines; nulls are no lines."""
+    rdd = df.where(df[col].isNotNull()).select(col).rdd.map(lambda r: r[0]).pipe(shlex.join(command), env=env or {}, checkCode=True)
     return rdd.map(lambda line: (line,)).toDF("line string")
 
 
@@ -106,18 +114,19 @@ def export_partitions(df: DataFrame, folder: str) -> None:
 
     A partition writes to a temporary name and renames it into place when done, so
     a retried task replaces its own file and readers never see partial files.
-    ``folder`` must be on a file system shared by the executors.
+    ``folder`` is a URI or path on a file system shared by the executors.
     """
     cols = df.columns
 
     def write(rows) -> None:
         ctx = TaskContext.get()
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, f"part-{ctx.partitionId():05d}.json")
-        tmp = os.path.join(folder, f".tmp-{ctx.partitionId():05d}-{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as fh:
+        # Hadoop writes file:/path where others expect file:///path.
+        store, root = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+        store.create_dir(root)
+        tmp = f"{root}/.tmp-{ctx.partitionId():05d}-{uuid.uuid4().hex}"
+        with store.open_output_stream(tmp) as out:
             for r in rows:
-                fh.write(json.dumps({c: r[c] for c in cols}, ensure_ascii=False, default=str) + "\n")
-        os.replace(tmp, final)
+                out.write((json.dumps({c: r[c] for c in cols}, ensure_ascii=False, default=str) + "\n").encode())
+        store.move(tmp, f"{root}/part-{ctx.partitionId():05d}.json")
 
     df.foreachPartition(write)

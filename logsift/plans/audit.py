@@ -22,6 +22,9 @@ DAY_MS = 86_400_000
 RANGE_START_MS = 1_709_510_400_000
 RANGE_END_MS = 1_711_929_600_000
 
+#: 2024-03-15 00:00 UTC.
+MID_MARCH_MS = 1_710_460_800_000
+
 
 def duplicate_log_audit(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """Surplus copies per source file and overall, copies compared within one hour.
@@ -50,6 +53,23 @@ SELECT NULL, true, CAST(coalesce(sum(copies - 1), 0) AS BIGINT), count(*) FROM g
 """
 
 
+def duplicate_audit_since(spark: SparkSession, data_dir: str, start: int = MID_MARCH_MS) -> DataFrame:
+    """The duplicate audit over everything since ``start`` as one range, so copies hours apart are found too."""
+    records = read_table(spark, data_dir, "log_records")
+    return audit.duplicate_report(audit.duplicate_groups(records, SliceSpec(start=start)))
+
+
+DUPLICATE_AUDIT_SINCE_SQL = f"""
+WITH g AS (
+  SELECT src_file, count(*) AS copies FROM log_records WHERE clf_utc_ms >= {MID_MARCH_MS}
+  GROUP BY src_file, clf_id HAVING count(*) >= 2)
+SELECT src_file, false AS is_total, CAST(sum(copies - 1) AS BIGINT) AS surplus, count(*) AS dup_groups
+FROM g GROUP BY src_file
+UNION ALL
+SELECT NULL, true, CAST(coalesce(sum(copies - 1), 0) AS BIGINT), count(*) FROM g
+"""
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (hourly slice, source file, record id) ingested at least twice."""
     records = read_table(spark, data_dir, "log_records")

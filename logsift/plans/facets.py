@@ -10,6 +10,7 @@ from logsift.functions.text import list_tokens, query_terms, terms_array, tokens
 from logsift.operators import facets
 from logsift.operators.audit import first_rows
 from logsift.sources.tables import read_table
+from logsift.streaming.topics import decode_behaviour
 
 # Analysed interest terms, one row per (profile, distinct term), as a DuckDB fragment.
 _SQL_TOKEN = r"'\p{Han}|(?:[^\P{L}\p{Han}]|\p{Nd})+'"
@@ -241,3 +242,16 @@ SELECT kind,
                               THEN CAST(f[8] AS BIGINT) END), 0) AS BIGINT) AS bytes
 FROM k GROUP BY ALL
 """
+
+
+def search_term_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term users searched for, with the numbers of searches and users; producer retries count once.
+
+    A term is counted in two steps, by user and then over users, so that the distinct users of a popular
+    term are never gathered in one task.
+    """
+    messages = read_table(spark, data_dir, "behaviour_messages").dropDuplicates(["value"])
+    events, _ = decode_behaviour(messages)
+    searched = events.select("user_id", F.explode(F.array_distinct(tokens("query"))).alias("term"))
+    by_user = searched.groupBy("term", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_user.groupBy("term").agg(F.sum("n").alias("searches"), F.count("user_id").alias("users"))

@@ -23,15 +23,15 @@ CREATED_AT_FORMAT = "MMM d, yyyy h:mm:ss a"
 
 
 def daily_log_partitions(spark: SparkSession, data_dir: str, day: str = "2024-03-15") -> DataFrame:
-    """Write log records partitioned by UTC event day (overwriting), then read one day back.
+    """Write log records partitioned by UTC event day, then read one day back.
 
-    The day is a partition column, so the read lists only that day's folder.
+    The day is a partition column, so the read lists only that day's folder.  Rows are first dealt out by
+    day, a large day to several tasks, so that each day gets few files.
     """
     records = read_table(spark, data_dir, "log_records")
     with_day = records.withColumn("day", ms_to_day("clf_utc_ms"))
     path = work_path(spark, "log_records_daily")
-    for _ in range(2):
-        with_day.write.mode("overwrite").partitionBy("day").parquet(path)
+    with_day.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(path)
     table = spark.read.schema(with_day.schema).parquet(path)
     return table.filter(F.col("day") == F.lit(day).cast("date")).select(*with_day.columns)
 
@@ -109,8 +109,7 @@ def text_sink_roundtrip(spark: SparkSession, data_dir: str, files_out: int = 8)
     """Access-log lines written into exactly eight text files and read back, counted per line."""
     lines = read_table(spark, data_dir, "access_log")
     path = work_path(spark, "access_lines")
-    for _ in range(2):
-        files.write_lines(lines, "line", path, files_out)
+    files.write_lines(lines, "line", path, files_out)
     back = files.read_lines(spark, path)
     return back.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
 
@@ -171,7 +170,7 @@ def jdbc_export(spark: SparkSession, data_dir: str, table: str = "chat_log") ->
 
 def word_count(spark: SparkSession, text_path: str) -> DataFrame:
     """The word-count job over the text files at ``text_path``: single-space split, empty words kept."""
-    lines = files.read_lines(spark, text_path)
+    lines = files.read_lines(spark, text_path, drop_return=True)
     return files.count_tokens(lines, "line", files.space_words(F.col("line")), "word")
 
 

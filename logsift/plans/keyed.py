@@ -31,11 +31,15 @@ FROM profile_changes c JOIN profiles p ON c.doc_id = p.doc_id
 """
 
 
-def join_copartitioned(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
-    """Profiles and changes stored bucketed by doc_id, then joined without a new shuffle."""
+def join_copartitioned(spark: SparkSession, data_dir: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Profiles and changes stored bucketed by doc_id, then joined without a new shuffle.
+
+    Both tables get as many buckets as the larger one needs.
+    """
     prepare(spark)
     changes = read_table(spark, data_dir, "profile_changes").select("change_id", "doc_id", "op", "version")
     profiles = read_table(spark, data_dir, "profiles").select("doc_id", "first_name", "last_name")
+    buckets = max(8, -(-max(changes.count(), profiles.count()) // rows_per_bucket))
     names = []
     for label, df in (("changes", changes), ("profiles", profiles)):
         path = work_path(spark, f"bucketed_{label}")
@@ -426,10 +430,10 @@ FROM chat_log WHERE chat_msg IS NOT NULL AND NOT isnan(chat_msg) ORDER BY chat_m
 """
 
 
-def sort_by_keyfunc(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def sort_by_keyfunc(spark: SparkSession, data_dir: str) -> DataFrame:
     """All posts ordered by the decimal text of post_id, with positions 1..n."""
     posts = read_table(spark, data_dir, "posts").select("post_id")
-    ranked = keyed.global_positions(posts, [F.col("post_id").cast("string")], partitions)
+    ranked = keyed.global_positions(posts, [F.col("post_id").cast("string")])
     return ranked.select("position", "post_id")
 
 

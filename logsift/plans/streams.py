@@ -182,3 +182,29 @@ def duplicate_audit(spark: SparkSession, records: DataFrame, root: str) -> DataF
     return store.filter(F.col("copies") >= 2).select(
         start_ms.alias("slice_start"), (start_ms + 3_600_000).alias("slice_end"), "src_file", "clf_id", "copies"
     )
+
+
+def late_redeliveries(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """The hourly duplicate audit over a stream, with the re-deliveries that a two-hour allowance would miss.
+
+    Every micro-batch stores its own counts per (hour, source file, record id) in its own folder; a batch
+    that runs again after a restart replaces its folder.  The audit adds up the folders, so no row is too
+    late to be counted, and lateness is read off each row: ingested more than two hours after its event.
+    """
+    keys, hour = ["slice_start", "src_file", "clf_id"], 3_600_000
+    late = F.col("ingested_at") > ms_to_timestamp("clf_utc_ms") + F.expr(f"INTERVAL {LATENESS}")
+    timed = records.filter(F.col("clf_utc_ms").isNotNull()).select(
+        (F.col("clf_utc_ms") - F.pmod("clf_utc_ms", F.lit(hour))).alias("slice_start"), "src_file", "clf_id", late.cast("bigint").alias("late")
+    )
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), F.sum("late").alias("late"))
+
+    out, chk = _paths(root, "late_redeliveries")
+    jobs.run_available(jobs.batch_folder_sink(timed, out, chk, transform=counts, output_mode="append"))
+    stored = jobs.read_batches(spark, out, "slice_start bigint, src_file string, clf_id bigint, copies bigint, late bigint")
+    groups = stored.groupBy(*keys).agg(F.sum("copies").alias("copies"), F.sum("late").alias("late")).filter(F.col("copies") >= 2)
+    missed = F.col("late") - F.when(F.col("late") == F.col("copies"), 1).otherwise(0)
+    return groups.select(
+        "slice_start", (F.col("slice_start") + hour).alias("slice_end"), "src_file", "clf_id", "copies", missed.alias("late_redeliveries")
+    )

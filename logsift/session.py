@@ -54,6 +54,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for the output of one job run."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return os.path.join(root, "logsift", name, uuid.uuid4().hex)

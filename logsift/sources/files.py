@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path``: split at ``\\n`` only, a trailing ``\\r`` removed."""
+def read_lines(spark: SparkSession, path: str, drop_return: bool = False) -> DataFrame:
+    """Lines of the text files under ``path``, split at ``\\n`` only; ``drop_return`` removes one final ``\\r``."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.select(F.regexp_replace("value", "\r$", "").alias("line"))
+    line = F.regexp_replace("value", r"\r\z", "") if drop_return else F.col("value")
+    return lines.select(line.alias("line"))
 
 
 def write_lines(lines: DataFrame, col: str, path: str, files: int) -> None:
@@ -39,31 +40,41 @@ def space_words(line: Column) -> Column:
 
 def tab_fields(line: Column) -> Column:
     """Split on tabs, dropping trailing empty fields; an empty or all-tab line is one empty field."""
-    return F.split(F.regexp_replace(line, "\t+$", ""), "\t", -1)
+    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
+
+
+#: Text in CSV files: a backslash and the two line-end signs are written as a backslash and a letter, so
+#: every row stays one line and ``\\N`` can only mean null.
+CSV_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def _texts(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Replace literal strings in every text column, one pair after the other."""
+    out = {}
+    for name, kind in df.dtypes:
+        if kind == "string":
+            out[name] = F.col(name)
+            for old, new in pairs:
+                out[name] = F.replace(out[name], F.lit(old), F.lit(new))
+    return df.withColumns(out) if out else df
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; nulls as empty fields, empty text as ``""``, microsecond timestamps."""
-    (
-        df.write.mode("overwrite")
-        .option("header", "true")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    """CSV with a header that ``read_csv`` reads back unchanged: nulls, empty text, outer spaces and line ends included."""
+    _texts(df, list(CSV_ESCAPES)).write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="", mode="FAILFAST").csv(path)
+    return _texts(rows, [(new, old) for old, new in reversed(CSV_ESCAPES)])
 
 
 def write_sequence_file(pairs: DataFrame, key: str, value: str, path: str) -> None:

@@ -92,7 +92,7 @@ def test_word_and_field_splitting(spark, tmp_path):
     words = {r.word: r["count"] for r in fp.word_count(spark, path).collect()}
     assert words == {"a": 1, "b": 1, "": 3, "\t\t": 1, "x\ty\t\t": 1}
     fields = {r.field: r["count"] for r in fp.access_log_field_count(spark, path).collect()}
-    assert fields == {"a  b ": 1, "": 2, "x": 1, "y": 1}
+    assert fields == {"a  b \r": 1, "": 2, "x": 1, "y": 1}
 
 
 def test_float_text_keeps_every_double(spark):

@@ -68,17 +68,18 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark, how):
     rows = [(1, i % 7) for i in range(500)] + [(2, i) for i in range(120)] + [(3, 1), (5, 2), (None, 5)]
     big = spark.createDataFrame(rows, "k int, v int").repartition(5)
     small = spark.createDataFrame([(1, "a"), (1, "a2"), (3, "c"), (4, "d"), (None, "n")], "k int, name string")
-    got = keyed.salted_join(big, small, "k", how=how, hot_share=0.1, rows_per_task=40)
+    got = keyed.salted_join(big, small, "k", how=how, rows_per_task=40)
     want = big.join(small, "k", how)
     assert got.columns == want.columns
     assert as_bag(got.collect()) == as_bag(want.collect())
 
 
-def test_salted_join_with_capped_salts_and_outer_joins_refused(spark):
-    big = spark.createDataFrame([(1, i) for i in range(400)] + [(2, 0)], "k int, v int").repartition(4)
-    small = spark.createDataFrame([(1, "a"), (2, "b")], "k int, name string")
-    joined = keyed.salted_join(big, small, "k", hot_share=0.1, rows_per_task=50, max_salts=6, seed=3)
-    assert joined.count() == 401
+def test_salted_join_splits_small_shares_and_refuses_outer_joins(spark):
+    # key -1 holds under a thousandth of the rows, yet more than a task may take
+    big = spark.range(100_000).select(F.when(F.col("id") < 90, -1).otherwise(F.col("id")).alias("k"), "id")
+    small = spark.createDataFrame([(-1, "a"), (500, "b")], "k long, name string")
+    joined = keyed.salted_join(big, small, "k", rows_per_task=20)
+    assert joined.count() == 91
     with pytest.raises(ValueError):
         keyed.salted_join(big, small, "k", how="full")
     with pytest.raises(ValueError):
