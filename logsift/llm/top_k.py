@@ -128,9 +128,15 @@ def nearest(
     queries = publish(spark, packed(whole.where("query"), QUERIES), "search-queries")
     turn = spark.sparkContext.broadcast(rotation(vectors, width))
 
+    # The longest vectors, one block at most: every query starts with them.
+    first = vectors.orderBy("block").limit(1).collect()
+    longest = spark.sparkContext.broadcast([r.asDict() for r in first])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
+                if "vectors" not in r:
+                    r |= longest.value[0] | {"floor": None}
                 ids, query_ids = np.array(r["ids"], np.int64), np.array(r["query_ids"], np.int64)
                 floor = np.full(len(query_ids), -np.inf) if r["floor"] is None else np.array(r["floor"])
                 x, q = unpack(r["vectors"], r["width"], width), unpack(r["query_vectors"], r["query_width"], width)
@@ -139,11 +145,7 @@ def nearest(
 
     out = "query_block BIGINT, row BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
     asked = queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.col("width").alias("query_width"))
-    first = vectors.agg(F.min("block")).first()[0]
-    none = F.lit(None).cast("array<double>").alias("floor")
-    longest = vectors.where(F.col("block") == F.lit(first))
-    # One block of at most VECTORS rows goes to every query block.
-    opening = publish(spark, asked.withColumn("block", F.lit(first).cast("long")).join(F.broadcast(longest), "block").select("*", none).mapInArrow(compare, out), "search-opening")
+    opening = publish(spark, asked.mapInArrow(compare, out), "search-opening")
     floors = opening.groupBy("query_block", "row").agg(F.when(F.count("*") == k, F.min("score").cast("double")).otherwise(float("-inf")).alias("floor"))
     floors = floors.groupBy("query_block").agg(F.sort_array(F.collect_list(F.struct("row", "floor"))).alias("known"))
     floors = floors.select("query_block", F.map_from_entries("known").alias("known"))
@@ -151,7 +153,7 @@ def nearest(
         "floor", F.transform(F.sequence(F.lit(0), F.size("query_ids") - 1), lambda i: F.coalesce(F.try_element_at("known", i.cast("long")), F.lit(float("-inf"))))
     ).drop("known")
     # The stated queries meet every block: each vector block has one lane, each query block goes to all lanes.
-    others = vectors.where(F.col("block") != F.lit(first))
+    others = vectors.where(~F.col("block").isin([r.block for r in first]))
     lanes = max(1, others.count())
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     met = asked.join(others.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")), "lane")
