@@ -4,8 +4,11 @@ from pyspark.sql import functions as F
 
 from logsift.functions.access import parsed_request
 from logsift.functions.text import highlight, query_terms, tokens
+from logsift.operators import search
 from logsift.plans import facets as fp
 from logsift.plans import search as sp
+from logsift.session import work_path
+from logsift.sources.tables import read_table
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -22,11 +25,6 @@ CASES = [
     (fp.access_log_status_facets, fp.ACCESS_LOG_STATUS_FACETS_SQL),
     (sp.tokenize_posts, sp.TOKENIZE_POSTS_SQL),
     (sp.build_postings, sp.BUILD_POSTINGS_SQL),
-    (sp.match_any, sp.MATCH_ANY_SQL),
-    (sp.match_all_terms, sp.MATCH_ALL_TERMS_SQL),
-    (sp.match_phrase, sp.MATCH_PHRASE_SQL),
-    (sp.rank_relevance, sp.RANK_RELEVANCE_SQL),
-    (sp.count_matches, sp.COUNT_MATCHES_SQL),
     (sp.keyword_vs_text, sp.KEYWORD_VS_TEXT_SQL),
 ]
 
@@ -38,6 +36,55 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
+SEARCHES = [
+    (sp.match_any, sp.MATCH_ANY_SQL),
+    (sp.match_all_terms, sp.MATCH_ALL_TERMS_SQL),
+    (sp.match_phrase, sp.MATCH_PHRASE_SQL),
+    (sp.rank_relevance, sp.RANK_RELEVANCE_SQL),
+    (sp.rank_relevance_by_shard, sp.RANK_RELEVANCE_BY_SHARD_SQL),
+    (sp.count_matches, sp.COUNT_MATCHES_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def indexes(spark, sf001, odd):
+    return {d: sp.write_index(spark, d, work_path(spark, "index")) for d in (sf001, odd)}
+
+
+@pytest.mark.parametrize("job,sql", SEARCHES, ids=[c[0].__name__ for c in SEARCHES])
+def test_searches_match_sql(indexes, job, sql):
+    for data_dir, index in indexes.items():
+        assert_same(job(index), data_dir, sql)
+
+
+def test_searches_push_their_terms_to_the_scan(indexes, sf001, capsys):
+    sp.match_any(indexes[sf001]).explain()
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [In(term" in plan and "regexp_extract_all" not in plan
+
+
+def post_index(spark, texts):
+    df = spark.createDataFrame(list(texts.items()), "post_id bigint, contents string")
+    return search.postings(search.with_tokens(df, "contents", "post_id"), "post_id"), df.select("post_id")
+
+
+def test_scores_of_a_small_sharded_index(spark):
+    # Scores that a search server printed for these posts, each in a shard of its own; 102 shares that of 2.
+    texts = {2: "这是我的javascript学习笔记", 1: "这是我的ES学习笔记", 3: "这是我的java学习笔记", 5: "这是日常生活的记录", 102: "x"}
+    postings, documents = post_index(spark, texts)
+    scores = search.tfidf_scores(postings, documents, "post_id", ["笔", "记"], F.col("post_id") % 100, short_norms=True)
+    got = {r.post_id: r.score for r in scores.collect()}
+    assert got == pytest.approx({2: 0.44194174, 1: 0.13561106, 3: 0.13561106, 5: 0.014065012}, abs=1e-7)
+
+
+def test_phrases_of_repeated_words(spark):
+    postings, _ = post_index(spark, {1: "a a a b", 2: "a b a", 3: "b", 4: None})
+    found = lambda phrase: {tuple(r) for r in search.match_phrase(postings, "post_id", phrase).collect()}
+    assert found(["a", "a"]) == {(1, 2)}
+    assert found(["a", "b"]) == {(1, 1), (2, 1)}
+    assert found(["b", "c"]) == set()
+
+
 def test_token_rules(spark):
     # 'Jose' followed by a combining acute accent splits; Han characters stand alone.
     df = spark.createDataFrame([("ab願签",), ("  DIKEWU\tvobo  ",), ("Joséx",), (None,)], "t string")
@@ -58,10 +105,10 @@ def brute_highlight(text, terms):
     return "".join(out)
 
 
-def test_highlight_matches_brute_force(spark, sf001, odd):
+def test_highlight_matches_brute_force(spark, indexes):
     terms = query_terms(sp.QUERY)
-    for d in (sf001, odd):
-        got = {r.post_id: r.highlighted for r in sp.highlight_matches(spark, d).collect()}
+    for d, index in indexes.items():
+        got = {r.post_id: r.highlighted for r in sp.highlight_matches(index, read_table(spark, d, "posts")).collect()}
         _, rows = duck(d, "SELECT post_id, contents FROM posts")
         expected = {}
         for pid, text in rows:
@@ -79,11 +126,11 @@ def test_highlight_keeps_case_and_spacing(spark):
     assert got == "x <em>VOBO</em>  vobok <em>願</em><em>签</em> <em>Vobo</em>"
 
 
-def test_search_laws(spark, sf001):
-    anyh = {r.post_id for r in sp.match_any(spark, sf001).collect()}
-    allh = {r.post_id for r in sp.match_all_terms(spark, sf001).collect()}
+def test_search_laws(spark, sf001, indexes):
+    anyh = {r.post_id for r in sp.match_any(indexes[sf001]).collect()}
+    allh = {r.post_id for r in sp.match_all_terms(indexes[sf001]).collect()}
     assert allh <= anyh
-    c = sp.count_matches(spark, sf001).collect()[0]
+    c = sp.count_matches(indexes[sf001]).collect()[0]
     assert c.phrase_hits <= c.phrase_all_hits and c.all_hits <= c.any_hits
     k = sp.keyword_vs_text(spark, sf001).collect()[0]
     assert k.keyword_hits <= k.text_hits and k.text_hits_unanalysed == 0
