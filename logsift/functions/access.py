@@ -58,3 +58,25 @@ def parsed_request(line: Column) -> Column:
         F.when(is_request, _field(parts, STATUS_FIELD).cast("int")).alias("status"),
         F.when(is_request & size.rlike("^[0-9]{1,18}$"), size.cast("bigint")).alias("bytes"),
     )
+
+
+def typed_request(line: Column) -> Column:
+    """The ten fields of a request with their types; null for a line that is not a request.
+
+    A request has a real time, a numeric status and size (or ``-``), and nothing but empty fields beyond
+    the tenth.  A field that is exactly ``-`` is null, any other text is kept as it is.
+    """
+    fields = F.split(line, "\t", -1)
+    field = lambda i: F.get(fields, F.lit(i))
+    text = lambda i: F.nullif(field(i), F.lit("-"))
+    whole = lambda i, kind: F.when(field(i).rlike(r"\A[0-9]+\z"), field(i).try_cast(kind))
+    time = F.when(field(3).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), field(3).try_cast("timestamp_ntz"))
+    status, size = whole(6, "int"), whole(7, "bigint")
+    is_request = (
+        ~line.startswith("#") & (F.size(fields) >= 10) & F.forall(F.slice(fields, 11, F.greatest(F.size(fields), F.lit(1))), lambda x: x == "")
+        & time.isNotNull() & (status.isNotNull() | (field(6) == "-")) & (size.isNotNull() | (field(7) == "-"))
+    )
+    return F.when(is_request, F.struct(
+        text(0).alias("client_ip"), text(1).alias("ident"), text(2).alias("user"), time.alias("time"), text(4).alias("method"),
+        text(5).alias("path"), status.alias("status"), size.alias("bytes"), text(8).alias("referrer"), text(9).alias("agent"),
+    ))

@@ -165,6 +165,36 @@ def gaps_to_previous(
     return joined.withColumn(out, F.col(time_col) - F.coalesce("_prev", "_carry")).drop("_b", "_prev", "_carry")
 
 
+def session_starts(df: DataFrame, key: str, time_col: str, pause_minutes: int, out: str = "session_start") -> DataFrame:
+    """Add the start of each row's session: its key's rows with no pause of more than ``pause_minutes`` between them.
+
+    Rows are first split into runs within each hour of their key, so a busy key is spread over many
+    tasks.  Only the runs, a few an hour at most, are then put in order for the whole key and joined up.
+    """
+    pause = F.expr(f"INTERVAL {pause_minutes} MINUTES")
+    in_hour = Window.partitionBy(key, "_hour").orderBy(time_col)
+    of_key = Window.partitionBy(key).orderBy("_run")
+
+    def start(time: str, previous_end: Column, window) -> Column:
+        starts = F.when(previous_end.isNull() | (F.col(time) > previous_end + pause), F.col(time))
+        return F.last(starts, ignorenulls=True).over(window)
+
+    rows = df.withColumn("_hour", F.date_trunc("hour", time_col)).withColumn("_previous", F.lag(time_col).over(in_hour))
+    rows = rows.withColumn("_run", start(time_col, F.col("_previous"), in_hour)).drop("_hour", "_previous")
+    runs = rows.groupBy(key, "_run").agg(F.max(time_col).alias("_end")).withColumn("_previous", F.lag("_end").over(of_key))
+    return rows.join(runs.select(key, "_run", start("_run", F.col("_previous"), of_key).alias(out)), [key, "_run"]).drop("_run")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join in which a null key matches a null key; the keys come once, from whichever side has the row.
+
+    The sides share no column names but ``keys``.
+    """
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    joined = left.join(renamed, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys], how)
+    return joined.withColumns({k: F.coalesce(k, f"_right_{k}") for k in keys}).drop(*[f"_right_{k}" for k in keys])
+
+
 def global_positions(df: DataFrame, order: list[Column], partitions: int | None = None, name: str = "position") -> DataFrame:
     """A dense 1-based position for every row in a total order, without a single-task sort.
 

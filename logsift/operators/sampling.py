@@ -10,6 +10,11 @@ the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +50,30 @@ def exact(df: DataFrame, n: int, seed: int, partitions: int = 200) -> DataFrame:
     return numbered.filter(F.col("_pos") <= n).drop("_u", "_pos")
 
 
+def bootstrap_means(df: DataFrame, value: str, samples: int, seed: int) -> DataFrame:
+    """Means of ``samples`` samples of the non-null values, each drawn with replacement and as large as the input.
+
+    A row appears in a sample as often as a Poisson variable of mean one says, which needs no knowledge of
+    the other rows: one read of the table serves all samples, and each task sends on one sum per sample.
+    A retried task rereads the same split and draws the same numbers.
+    """
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        rows, total = np.zeros(samples, np.int64), np.zeros(samples)
+        for batch in batches:
+            for start in range(0, len(batch), 10_000):
+                values = batch["value"].to_numpy(np.float64)[start : start + 10_000]
+                times = rng.poisson(1.0, (samples, len(values)))
+                rows += times.sum(axis=1)
+                total += times @ values
+        yield pd.DataFrame({"sample": np.arange(samples), "rows": rows, "total": total})
+
+    values = df.select(F.col(value).cast("double").alias("value")).filter("value IS NOT NULL")
+    parts = values.mapInPandas(draw, "sample int, rows bigint, total double")
+    return parts.groupBy("sample").agg((F.sum("total") / F.nullif(F.sum("rows"), F.lit(0))).alias("mean"))
+
+
 def split_parts(df: DataFrame, weights: list[float], seed: int, key: str, name: str = "part") -> DataFrame:
     """Assign every row to exactly one part with probabilities proportional to ``weights``."""
     total = float(sum(weights))

@@ -590,3 +590,30 @@ SELECT doc_id, upper(src_file) AS source_upper, split_part(message, ' ', 1) AS f
        src_file AS json_src_file, clf_id AS json_clf_id, CAST(NULL AS VARCHAR) AS json_host
 FROM log_records
 """
+
+
+def chat_week_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per role and server in the latest week beside those of the week before.
+
+    Each week is read and counted by itself; a right join keeps the pairs that are new, and unknown
+    servers match each other.
+    """
+    chat = read_table(spark, data_dir, "chat_log")
+
+    def week(first: str, end: str, name: str) -> DataFrame:
+        at = lambda day: F.lit(day).cast("timestamp_ntz")
+        sent = chat.filter((F.col("sent_at") >= at(first)) & (F.col("sent_at") < at(end)))
+        return sent.groupBy("role_id", "server").agg(F.count(F.lit(1)).alias(name))
+
+    before = week("2024-03-18", "2024-03-25", "previous_messages")
+    latest = week("2024-03-25", "2024-04-01", "messages")
+    both = keyed.null_safe_join(before, latest, ["role_id", "server"], "right")
+    return both.select("role_id", "server", "messages", "previous_messages")
+
+
+CHAT_WEEK_COMPARISON_SQL = """
+SELECT role_id, server, count(*) FILTER (sent_at >= TIMESTAMP '2024-03-25') AS messages,
+       nullif(count(*) FILTER (sent_at < TIMESTAMP '2024-03-25'), 0) AS previous_messages
+FROM chat_log WHERE sent_at >= TIMESTAMP '2024-03-18' AND sent_at < TIMESTAMP '2024-04-01'
+GROUP BY role_id, server HAVING count(*) FILTER (sent_at >= TIMESTAMP '2024-03-25') > 0
+"""

@@ -111,6 +111,14 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.exact(records, 100, seed=7)
 
 
+def bootstrap_mean_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean byte count and its standard error, from one hundred samples drawn with replacement."""
+    records = read_table(spark, data_dir, "log_records").select("clf_b2")
+    means = sampling.bootstrap_means(records, "clf_b2", samples=100, seed=3)
+    known = records.agg(F.count("clf_b2").alias("n"), F.avg("clf_b2").alias("mean"))
+    return known.select("n", "mean", means.agg(F.stddev_samp("mean").alias("e")).scalar().alias("std_error"))
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post in exactly one of three parts with weights 1:2:7 (seed 11)."""
     posts = read_table(spark, data_dir, "posts").select("post_id")
