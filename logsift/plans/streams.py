@@ -115,10 +115,10 @@ def window_members(spark: SparkSession, messages: DataFrame, root: str) -> DataF
 
 
 def _windowed_store(spark, grouped: DataFrame, root: str, name: str, keys: list[str], schema: str) -> DataFrame:
+    """Keep the newest value of each window and key in a table divided by day."""
     out, chk = _paths(root, name)
-    jobs.run_available(jobs.batch_folder_sink(grouped, out, chk))
-    batches = jobs.read_batches(spark, out, schema)
-    return jobs.latest_per_key(batches, keys, F.col(jobs.BATCH_COL))
+    jobs.run_available(jobs.upsert_sink(grouped, out, chk, keys, ["updated_in"], F.col("window_start").cast("date")))
+    return jobs.read_upserted(spark, out, schema)
 
 
 def window_totals(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
@@ -142,26 +142,18 @@ def window_counts_by_action(spark: SparkSession, messages: DataFrame, root: str)
                            "window_start timestamp_ntz, action string, events bigint")
 
 
-def latest_by_user(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
-    """A keyed store of each user's latest event, upserted batch by batch.
+def latest_by_user(spark: SparkSession, messages: DataFrame, root: str, parts: int = 16) -> DataFrame:
+    """A keyed table of each user's latest event, upserted batch by batch.
 
-    Each batch writes its own per-user winners to its batch folder (overwritten on
-    replay); the store's current row per user is the latest over all batches by
-    ``(event_time, partition, offset)``.
+    Events are ordered by ``(event_time, partition, offset)``, so late ones replace nothing.  Users are
+    dealt to ``parts`` parts by hash; a batch rewrites the parts of its users.
     """
     events, _ = decode_behaviour(messages)
-    cols = ["user_id", "action", "page", "event_time", "partition", "offset"]
-    order = ["event_time", "partition", "offset"]
-
-    def winners(batch: DataFrame) -> DataFrame:
-        return jobs.latest_by_key_batch(batch.select(*cols), "user_id", order)
-
+    latest = events.select("user_id", "action", "page", "event_time", "partition", "offset")
     out, chk = _paths(root, "latest_by_user")
-    jobs.run_available(jobs.batch_folder_sink(events.select(*cols), out, chk, transform=winners, output_mode="append"))
-    batches = jobs.read_batches(
-        spark, out, "user_id bigint, action string, page string, event_time timestamp_ntz, partition int, offset bigint"
-    )
-    return jobs.latest_per_key(batches, ["user_id"], F.struct(*[F.col(c) for c in order])).select(*cols)
+    part = F.pmod(F.xxhash64("user_id"), F.lit(parts))
+    jobs.run_available(jobs.upsert_sink(latest, out, chk, ["user_id"], ["event_time", "partition", "offset"], part, "append"))
+    return jobs.read_upserted(spark, out, "user_id bigint, action string, page string, event_time timestamp_ntz, partition int, offset bigint")
 
 
 def duplicate_audit(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:

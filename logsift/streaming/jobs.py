@@ -8,9 +8,8 @@ folder instead of adding to it.
 
 Stateful aggregations use event time with a watermark: a row later than the
 allowed lateness may be dropped, every other row counts.  They run in update
-mode and publish each batch's changed groups; the current value of a group is
-the one from its latest batch, so windows still open when the input ends are
-reported too.
+mode and upsert each batch's changed groups into a keyed table, so windows still
+open when the input ends are reported too.
 """
 
 from __future__ import annotations
@@ -54,11 +53,61 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {BATCH_COL} bigint").parquet(path)
 
 
-def latest_per_key(batches: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """The current row of each key across batches: the one that is last in ``order``."""
-    cols = [c for c in batches.columns if c not in keys and c != BATCH_COL]
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
-    return batches.groupBy(*keys).agg(picked.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row of each key that is last in ``order``."""
+    cols = [c for c in rows.columns if c not in keys]
+    picked = F.max_by(F.struct(*cols), F.struct(*order)).alias("_v")
+    return rows.groupBy(*keys).agg(picked).select(*keys, "_v.*").select(*rows.columns)
+
+
+def _part_folders(spark: SparkSession, path: str) -> dict[str, dict[int, str]]:
+    """Folders of a keyed table: for each part, those of the batches that wrote it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{BATCH_COL}=*", "part=*"))
+    folders: dict[str, dict[int, str]] = {}
+    for status in found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found) or []:
+        folder = status.getPath()
+        batch = int(folder.getParent().getName().split("=")[1])
+        folders.setdefault(folder.getName().split("=", 1)[1], {})[batch] = folder.toString()
+    return folders
+
+
+def upsert_sink(df: DataFrame, path: str, checkpoint: str, keys: list[str], order: list[str], part: Column, output_mode: str = "update"):
+    """``foreachBatch`` sink that keeps a table with one row per key: the last one in ``order``.
+
+    ``part`` divides the keys into parts, such as days.  A batch merges its rows into the parts they belong
+    to and writes those anew under its own folder; the newest version of a part is the valid one.  A
+    replayed batch starts from the versions before it, so it changes nothing.  Versions that no replay can
+    need are removed if this run wrote them.  ``order`` may name ``updated_in``, the batch that a row came with.
+    """
+    written: set[int] = set()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = latest_per_key(batch.withColumn("updated_in", F.lit(batch_id)), keys, order).withColumn("part", part.cast("string")).persist()
+        touched = [r.part for r in rows.select("part").distinct().collect()]
+        before = []
+        for name, versions in _part_folders(spark, path).items():
+            earlier = sorted(b for b in versions if b < batch_id)
+            if earlier and name in touched:
+                before.append(versions[earlier[-1]])
+            for b in written.intersection(earlier[:-1]):
+                old = spark._jvm.org.apache.hadoop.fs.Path(versions[b])
+                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        merged = rows
+        if before:
+            stored = spark.read.schema(rows.drop("part").schema).parquet(*before).withColumn("part", part.cast("string"))
+            merged = latest_per_key(stored.unionByName(rows), keys, order)
+        merged.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
+        rows.unpersist()
+        written.add(batch_id)
+
+    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(output_mode)
+
+
+def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that ``upsert_sink`` keeps at ``path``: the newest version of every part."""
+    folders = [versions[max(versions)] for versions in _part_folders(spark, path).values()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def event_ts(col: str) -> Column:
@@ -89,10 +138,3 @@ def windowed_aggregate(
     w = F.window("_ts", length, slide) if slide else F.window("_ts", length)
     grouped = watermarked.groupBy(w.alias("_w"), *keys).agg(*aggs)
     return grouped.select(F.col("_w.start").cast("timestamp_ntz").alias("window_start"), *keys, *[a for a in grouped.columns if a not in ("_w", *keys)])
-
-
-def latest_by_key_batch(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Within one micro-batch, the last row of each key in ``order``."""
-    cols = [c for c in batch.columns if c != key]
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return batch.groupBy(key).agg(picked.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
