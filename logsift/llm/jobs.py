@@ -18,7 +18,7 @@ from logsift.sources.tables import table_path
 RULES = (
     url_filter.Rule("allow", "org", "/"),
     url_filter.Rule("block", "example.org", "/es/"),
-    url_filter.Rule("allow", "example.org", "/en/1"),
+    url_filter.Rule("block", "example.org", "/en/1"),
     url_filter.Rule("allow", "com", "/fr/"),
     url_filter.Rule("block", "com", "/de/"),
 )

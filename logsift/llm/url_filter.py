@@ -4,6 +4,7 @@ Every host has a tree of path templates, built level by level.  A segment stays
 node's URLs share it and the labels below it differ from those of its siblings; otherwise it is a
 variable, or too like its siblings to stand alone, and merges into the node's wildcard.  A template is
 rejected if its share of blocked labels, smoothed by its host's and that by the overall share, is high.
+The overall share is one of all URLs, so that rules which mostly block do not speak against other hosts.
 """
 
 from __future__ import annotations
@@ -99,8 +100,8 @@ def judge_urls(
     urls = urls.select("page_id", "host", "path", "match.rule", "match.verdict", F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("int")).alias("blocked"))
     urls = templates(spark, publish(spark, urls, "url-rules"), least_share, confidence)
     keys = ["host", *LEVELS]
-    leaves = urls.groupBy(*keys).agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-    total, bad = leaves.agg(F.sum("labelled"), F.sum("bad")).first()
+    leaves = urls.groupBy(*keys).agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    total, bad = leaves.agg(F.sum("n"), F.sum("bad")).first()
     purity = F.lit(bad / total if total else 0.0)
     for node in (Window.partitionBy("host"), Window.partitionBy(*keys)):
         purity = (F.sum("bad").over(node) + prior_weight * purity) / (F.sum("labelled").over(node) + prior_weight)

@@ -7,7 +7,7 @@ from logsift.llm.jobs import RULES
 def test_rules_and_parts_of_urls(spark):
     urls = {
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
-        "https://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "allow"),
+        "https://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "https://notexample.org/es/1": ("notexample.org", "/es/1", "org/", "allow"),
         "ftp://x.com/de/": ("x.com", "/de/", "com/de/", "block"),
         "http://x.com?/de/": ("x.com", "", None, "allow"),
@@ -31,6 +31,13 @@ def test_templates_take_over_where_no_rule_fits(spark):
     assert {(r.template, r.verdict) for r in found} == {("bad.net/ads/*/*", "block"), ("bad.net/news/*/*", "allow")}
 
 
+def test_rules_that_only_block_leave_other_hosts_alone(spark):
+    urls = [f"http://bad.net/{n}" for n in range(20)] + [f"http://host{n}.net/" for n in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id INT, url STRING")
+    found = url_filter.judge_urls(spark, pages, (url_filter.Rule("block", "bad.net", "/"),)).collect()
+    assert {(r.host == "bad.net", r.verdict) for r in found} == {(True, "block"), (False, "allow")}
+
+
 def test_nearest_equals_brute_force(spark):
     rng = random.Random(1)
     vectors = [[rng.gauss(0, 1) * (1 + i % 7) for _ in range(24)] for i in range(1500)] + [[0.5] * 24] * 40
