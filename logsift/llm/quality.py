@@ -2,8 +2,8 @@
 
 A document is described by two histograms: its characters by class, and its words by the language's most
 common ones.  Each is compared with the average of the language's documents by the Jensen-Shannon
-distance (0: alike, 1: nothing in common).  Short documents are only held to the plain limits, since
-their histograms say little.  Everything here is a Spark SQL expression.
+distance (0: alike, 1: nothing in common).  The fewer words a document has, the further chance alone
+takes its histograms, so short documents are allowed more.  Everything here is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -34,13 +34,20 @@ WINDOW = 5
 
 @dataclass(frozen=True)
 class Limits:
-    """``characters`` and ``words``: largest distance from the language's histograms; both hold from ``judged_from`` words on."""
+    """``characters`` and ``words``: largest distance from the language's histograms, from ``judged_from`` words on.
+
+    Below that, both widen by what chance does to a histogram of few words: for n words it adds up to
+    ``characters_by_chance`` / n or ``words_by_chance`` / n to the squared distance.  The values are high
+    quantiles (99% and 99.9%) of chi-squared / (8 ln 2) for 7 and 11 parts.
+    """
 
     least_words: int = 10
     repeated_percent: int = 20
     judged_from: int = 100
     characters: float = 0.22
     words: float = 0.2
+    characters_by_chance: float = 3.0
+    words_by_chance: float = 5.3
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -123,6 +130,7 @@ def quality_verdicts(
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     character_distance, word_distance).  A null text counts as empty and fails for want of words.  Unknown
     and null languages are compared with each other's characters only; repeated rows get equal verdicts.
+    A language's histograms are the average of all its documents of ``least_words`` words or more.
     """
     found = F.transform(F.sequence(F.lit(0), F.lit(len(COMMON["en"]) - 1)), lambda i: F.coalesce(F.get("found", i), F.lit(0)))
     rows = measured(docs, id_col, text_col, lang_col).withColumn("found", found)
@@ -132,18 +140,19 @@ def quality_verdicts(
         "words": shares(F.col("n_words"), [*(F.col("found")[i] for i in range(size - 1)), F.col("n_words") - F.col("n_hits")]),
     }).drop("found", "n_hits", "lower", "white", "upper", "digit", "foreign", "other")
     rows = publish(spark, rows, "quality-counts")
-    judged = F.col("n_words") >= limits.judged_from
     mean = lambda name, n: F.array(*(F.avg(F.col(name)[i]) for i in range(n)))
-    references = rows.where(judged).groupBy(F.col("lang").alias("known")).agg(mean("characters", len(CHARACTERS)).alias("usual_characters"), mean("words", size).alias("usual_words"))
+    references = rows.where(F.col("n_words") >= limits.least_words).groupBy(F.col("lang").alias("known")).agg(mean("characters", len(CHARACTERS)).alias("usual_characters"), mean("words", size).alias("usual_words"))
     references = broadcast_if_small(publish(spark, references, "quality-references"))
     failed = (F.col("n_words") < limits.least_words) | (100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words"))
-    far = (F.col("character_distance") > limits.characters) | (F.col("word_distance") > limits.words)
+    fewer = F.greatest(1 / F.greatest("n_words", F.lit(1)) - 1 / limits.judged_from, F.lit(0.0))
+    beyond = lambda name, limit, by_chance: F.col(name) > F.sqrt(limit**2 + by_chance * fewer)
+    far = beyond("character_distance", limits.characters, limits.characters_by_chance) | beyond("word_distance", limits.words, limits.words_by_chance)
     return (
         rows.join(references, F.col("lang").eqNullSafe(F.col("known")), "left")
         .withColumn("character_distance", distance(F.col("characters"), F.col("usual_characters"), len(CHARACTERS)))
         .withColumn("word_distance", distance(F.col("words"), F.col("usual_words"), size))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-            (~failed & ~F.coalesce(judged & far, F.lit(False))).alias("kept"), "character_distance", "word_distance",
+            (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"), "character_distance", "word_distance",
         )
     )

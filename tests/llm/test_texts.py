@@ -256,3 +256,17 @@ def test_quality_rejects_text_unlike_its_language(spark):
     rows = [(i, prose(), "en", None, None) for i in range(60)] + [(99, " | ".join(words(rng, 1).upper() for _ in range(200)), "en", None, None)]
     kept = {r.doc_id: r.kept for r in quality.quality_verdicts(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
     assert not kept.pop(99) and all(kept.values())
+
+
+@pytest.mark.parametrize("n_long", [60, 0])
+def test_quality_judges_short_texts_with_more_room(spark, n_long):
+    rng = random.Random(11)
+    common = quality.COMMON["en"]
+    prose = lambda n: " ".join(common[i // 2 % 10] if i % 2 else words(rng, 1) for i in range(n))
+    # Deliberately spoilt texts, made up for the test.
+    junk = lambda n: " ".join(words(rng, 1) + rng.choice(["###", "$$$", "&&&"]) for _ in range(n))
+    clean = [prose(n) for n in [*range(12, 100, 2), *[200] * n_long]]
+    rows = [(i, t, "en", None, None) for i, t in enumerate([*clean, *map(junk, (40, 60, 93, 99))])]
+    found = quality.quality_verdicts(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(len(clean), len(rows)))
