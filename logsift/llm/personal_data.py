@@ -34,21 +34,23 @@ LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "！-～]")
 
 SPELLED = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0", "plus": "+"}
 _DIGIT_WORD = "(?:" + "|".join(SPELLED) + ")"
-#: Rewrites: bracketed signs, "name at host dot tld" in plain words, and runs of seven or more spelled digits.
+#: Rewrites: bracketed signs, "name at host dot tld" and "1 dot 2" in plain words, and spelled digits, also in groups.
+#: What is an identifier is left to the patterns above.
 DISGUISES = re.compile(
     r"[ ]?(?P<at>[\[({<] ?at ?[\])}>])[ ]?|[ ]?(?P<dot>[\[({<] ?(?:dot|punkt|point|punto) ?[\])}>])[ ]?"
-    r"|(?<=[a-z0-9])(?P<said> at )(?=[a-z0-9-]+(?: dot [a-z0-9-]+)+\b)|(?<=[a-z0-9])(?P<then> dot )(?=[a-z]{2,})"
-    rf"|\b(?P<digits>{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD}){{6,}})\b",
+    r"|(?<=[a-z0-9])(?P<said> at )(?=[a-z0-9-]+(?: dot [a-z0-9-]+)+\b)|(?<=[a-z0-9])(?P<then> dot )(?=[a-z0-9])"
+    rf"|\b(?P<digits>{_DIGIT_WORD}(?:[ ,-]{{1,3}}{_DIGIT_WORD})*)\b(?:(?<=plus)[ -](?=[0-9]))?",
     re.IGNORECASE,
 )
 #: What every rewrite needs, quick to look for in lower-cased bytes.
 SIGN = re.compile(rb"[\[({<] ?(?:at|dot|punkt|point|punto)\b")
 SPELLED_BYTES = {w.encode() for w in SPELLED}
+ONLY_WORDS = bytes(b if chr(b) in "abcdefghijklmnopqrstuvwxyz0123456789" else 32 for b in range(256))
 
 
 def maybe_disguised(text: str) -> bool:
     low = text.encode("utf-8", "replace").lower()
-    return b" dot " in low or SIGN.search(low) is not None or not SPELLED_BYTES.isdisjoint(low.replace(b"-", b" ").split())
+    return b" dot " in low or SIGN.search(low) is not None or not SPELLED_BYTES.isdisjoint(low.translate(ONLY_WORDS).split())
 
 
 def luhn(digits: str) -> bool:

@@ -132,6 +132,28 @@ def test_personal_data_as_written_and_disguised():
     assert personal_data.masked("to " + hidden[6:28] + "!") == "to <email>!"
 
 
+@pytest.mark.parametrize("kind, hidden", [
+    # All addresses and numbers here are made up for the test.
+    ("ip", "192 dot 168 dot 0 dot 1"),
+    ("ip", "one nine two dot one six eight dot zero dot one"),
+    ("ip", "192 dot One-Six-Eight [dot] 0.one"),
+    ("phone", "+1 555 zero one four seven six"),
+    ("phone", "plus 1 555 010 nine nine nine nine"),
+    ("phone", "plus one, five five five, zero one zero, nine nine nine nine"),
+    ("card", "four one one one, " + "one one one one, " * 2 + "one one one one"),
+    ("email", "jo at mail7 dot x dot org"),
+])
+def test_personal_data_spelled_in_parts(kind, hidden):
+    text = f"It is {hidden}; one of two, or three."
+    assert [(k, text[a:b], plain) for k, a, b, plain in personal_data.spans_of(text)] == [(kind, hidden, False)]
+    assert personal_data.masked(text) == f"It is <{kind}>; one of two, or three."
+
+
+@pytest.mark.parametrize("text", ["one, two, three, four, five, six, seven, eight, nine", "3 dot 5 or one dot two dot three", "300 dot 1 dot 1 dot 1", "plus one or two"])
+def test_counting_in_words_is_no_personal_data(text):
+    assert personal_data.spans_of(text) == []
+
+
 @pytest.mark.parametrize("text", ["a" * 300_000, "1" * 300_000, "a@" * 100_000, "1." * 100_000, "+1 " * 100_000])
 def test_personal_data_in_very_long_runs(text):
     assert personal_data.spans_of(text + " x@y.z")[0][0] == "email" or "@" in text or text[0] in "1+"
