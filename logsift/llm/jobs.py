@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import byte_pairs, language_model, licenses, mixing, personal_data, quality, simhash, top_k, toxicity, url_filter
+from logsift.llm import (
+    byte_pairs, importance, language_model, licenses, merkle, mixing, personal_data, quality, repeated_lines, simhash, top_k, toxicity,
+    url_filter,
+)
 from logsift.session import prepare
 from logsift.sources.tables import table_path
 
@@ -109,3 +112,27 @@ def digests(coded: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.quality_verdicts(spark, table(spark, data_dir, "documents"))
+
+
+def merkle_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the hash tree of the table, checked against a copy in which half have lost their line ends."""
+    digest = lambda text: merkle.digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    copied = F.when(id_part(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = merkle.merkle_manifest(spark, table(spark, data_dir, "documents"), digest(F.col("text")), {"copied": digest(copied)})
+    beside = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    checked = proofs.withColumn("folded_root", merkle.folded("copied", "path"))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside.cast("binary"), 256).alias("proof_sha256"), "folded_root",
+        F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"),
+    )
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents whose words are most like those of the benchmark texts, ranked."""
+    return importance.importance_sample(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long lines that five or more documents share, as a digest."""
+    kept = repeated_lines.drop_repeated_lines(spark, table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
