@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.slices import SliceSpec, assign_slices, slice_end
+from logsift.operators.keyed import broadcast_if_small, ms_to_day
 
 
 def duplicate_groups(
@@ -112,6 +113,28 @@ def surplus_by_owner(groups: DataFrame, owners: DataFrame, attrs: list[str], sou
     return by_owner.select(*attrs, "source_files", "dup_groups", "surplus", share.cast("double").alias("surplus_share"))
 
 
+def surplus_cube(groups: DataFrame, sources: DataFrame) -> DataFrame:
+    """Surplus copies per (day, category, team) and every subtotal over these, in one grouping.
+
+    A source file listed more than once has its first entry's category and team, nulls last.  The flags
+    ``all_days``, ``all_categories`` and ``all_teams`` tell a subtotal's null from a value that is null.
+    The grand total is there even without groups.
+    """
+    keys = {"day": "all_days", "category": "all_categories", "team": "all_teams"}
+    entry = F.struct(F.col("category").isNull().alias("c"), "category", F.col("team").isNull().alias("t"), "team")
+    owners = sources.groupBy("src_file").agg(F.min(entry).alias("_first")).select("src_file", "_first.category", "_first.team")
+    per_day = groups.groupBy(ms_to_day("slice_start").alias("day"), "src_file").agg(
+        F.sum(F.col("copies") - 1).alias("surplus"), F.count(F.lit(1)).alias("dup_groups")
+    )
+    counted = per_day.join(broadcast_if_small(owners), "src_file", "left").select(*keys, "surplus", "dup_groups")
+    # One row of nothing makes the grand total appear; the other rows that it makes have no groups.
+    nothing = counted.sparkSession.createDataFrame([(None, None, None, 0, 0)], counted.schema)
+    cube = counted.unionByName(nothing).cube(*keys).agg(
+        *((F.grouping(k) == 1).alias(flag) for k, flag in keys.items()), F.sum("surplus").alias("surplus"), F.sum("dup_groups").alias("dup_groups")
+    )
+    return cube.where((F.col("dup_groups") > 0) | (F.col("all_days") & F.col("all_categories") & F.col("all_teams")))
+
+
 def duplicate_excess(groups: DataFrame, keys: tuple[str, ...] = ("src_file", "clf_id")) -> DataFrame:
     """Surplus per key summed over its slices, with the number of slices holding copies."""
     return groups.groupBy(*keys).agg(

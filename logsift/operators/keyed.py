@@ -137,34 +137,6 @@ def arg_max_by_key(df: DataFrame, key: str, value: str, tie: str, cols: list[str
     )
 
 
-def gaps_to_previous(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    time_col: str,
-    bucket_ms: int = 3_600_000,
-    out: str = "gap_ms",
-) -> DataFrame:
-    """``time_col`` minus that of the previous row of the same key in ``order``.
-
-    ``order`` starts with ``time_col``.  Rows are windowed per ``(key, time bucket)``
-    rather than per key, so a key holding a third of all rows is still spread over
-    many tasks.  The first row of a bucket takes its predecessor from the last row
-    of the key's previous non-empty bucket, found from a per-bucket aggregate.
-    """
-    rows = df.filter(F.col(time_col).isNotNull()).withColumn(
-        "_b", F.col(time_col) - F.pmod(F.col(time_col), F.lit(bucket_ms))
-    )
-    w = Window.partitionBy(key, "_b").orderBy(*order)
-    inner = rows.withColumn("_prev", F.lag(time_col).over(w))
-    last = rows.groupBy(key, "_b").agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_last"))
-    prev_bucket = last.select(
-        key, "_b", F.lag(F.col(f"_last.{time_col}")).over(Window.partitionBy(key).orderBy("_b")).alias("_carry")
-    )
-    joined = inner.join(prev_bucket, [key, "_b"])
-    return joined.withColumn(out, F.col(time_col) - F.coalesce("_prev", "_carry")).drop("_b", "_prev", "_carry")
-
-
 def session_starts(df: DataFrame, key: str, time_col: str, pause_minutes: int, out: str = "session_start") -> DataFrame:
     """Add the start of each row's session: its key's rows with no pause of more than ``pause_minutes`` between them.
 

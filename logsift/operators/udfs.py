@@ -1,7 +1,7 @@
 """User functions: vectorised column UDFs, table functions, combiners and per-partition code.
 
 Python runs on the executors only here, always over Arrow batches (pandas UDFs,
-``mapInPandas``, ``applyInPandas``, Arrow-backed UDTFs) rather than row by row
+``mapInArrow``, ``applyInArrow``, Arrow-backed UDTFs) rather than row by row
 through pickling.  Functions shipped to executors are module-level and capture
 only plain values, so workers can import them without the driver's state.
 """
@@ -13,13 +13,16 @@ import re
 import shlex
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 @pandas_udf(T.StringType())
@@ -63,44 +66,45 @@ def combine_by_key(
     partials and ``finish(key, c)`` turns the final combiner into a result row.
     The partial step runs in each task (map-side combine), so a hot key shuffles few
     combiners.  A task that holds ``max_keys`` combiners passes them on and starts anew.
+    Values arrive as they are stored: integers exact, null as ``None`` and NaN as a number.
     """
-    combiner_cols = [f.split()[0] for f in combiner_schema.split(",")]
+    partial_type = T._parse_datatype_string(f"{key} {df.schema[key].dataType.simpleString()}, {combiner_schema}")
+    result_type = T._parse_datatype_string(result_schema)
+    key_name, *parts = partial_type.names
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows(acc: dict) -> pd.DataFrame:
-            return pd.DataFrame([(k, *c) for k, c in acc.items()], columns=[key, *combiner_cols])
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = to_arrow_schema(partial_type)
+
+        def rows(acc: dict) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{key_name: k} | dict(zip(parts, c)) for k, c in acc.items()], types)
 
         acc: dict = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
-                v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+        for batch in batches:
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 acc[k] = merge_value(acc[k], v) if k in acc else create(v)
                 if len(acc) >= max_keys:
                     yield rows(acc)
                     acc = {}
         yield rows(acc)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [tuple(None if pd.isna(x) else x for x in r) for r in pdf[combiner_cols].itertuples(index=False)]
-        c = parts[0]
-        for other in parts[1:]:
-            c = merge_combiners(c, other)
-        return pd.DataFrame([finish(pdf[key].iloc[0], c)])
+    def final(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        combined = reduce(merge_combiners, (tuple(r[c] for c in parts) for r in rows))
+        return pa.Table.from_pylist([finish(rows[0][key_name], combined)], to_arrow_schema(result_type))
 
-    partials = df.select(key, value).mapInPandas(partial, f"{key} {df.schema[key].dataType.simpleString()}, {combiner_schema}")
-    return partials.groupBy(key).applyInPandas(final, result_schema)
+    return df.select(key, value).mapInArrow(partial, partial_type).groupBy(key).applyInArrow(final, result_type)
 
 
-def map_partitions(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]], schema: str) -> DataFrame:
+def map_partitions(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
     """Run a per-partition function: ``make()`` is called once per partition (set-up), and the
-    function it returns maps each Arrow batch of that partition."""
+    function it returns maps each Arrow batch of that partition.  Arrow tells null from NaN."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = make()
-        for pdf in batches:
-            yield fn(pdf)
+        for batch in batches:
+            yield fn(batch)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def pipe_lines(df: DataFrame, col: str, command: list[str], env: dict[str, str] | None = None) -> DataFrame:

@@ -263,3 +263,24 @@ SELECT category, team, source_files, dup_groups, surplus,
        CAST(surplus AS DOUBLE) / NULLIF(sum(surplus) OVER (), 0) AS surplus_share
 FROM by_owner
 """
+
+
+def duplicate_audit_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus copies by day, log category and team, with the subtotals of every combination and the grand total."""
+    groups = audit.duplicate_groups(read_table(spark, data_dir, "log_records"), SliceSpec(HOUR_MS))
+    return audit.surplus_cube(groups, read_table(spark, data_dir, "log_sources"))
+
+
+DUPLICATE_AUDIT_CUBE_SQL = """
+WITH g AS (
+  SELECT s, src_file, count(*) - 1 AS extra
+  FROM (SELECT *, clf_utc_ms - (clf_utc_ms % 3600000 + 3600000) % 3600000 AS s FROM log_records WHERE clf_utc_ms IS NOT NULL)
+  GROUP BY s, src_file, clf_id HAVING count(*) >= 2),
+owners AS (
+  SELECT * FROM log_sources
+  QUALIFY row_number() OVER (PARTITION BY src_file ORDER BY category ASC NULLS LAST, team ASC NULLS LAST) = 1),
+d AS (SELECT CAST(make_timestamp(s * 1000) AS DATE) AS day, category, team, extra FROM g LEFT JOIN owners USING (src_file))
+SELECT day, category, team, grouping(day) = 1 AS all_days, grouping(category) = 1 AS all_categories, grouping(team) = 1 AS all_teams,
+       CAST(coalesce(sum(extra), 0) AS BIGINT) AS surplus, count(extra) AS dup_groups
+FROM d GROUP BY CUBE (day, category, team)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators import keyed
 from logsift.operators.keyed import broadcast_if_small, ms_to_day, not_nan
+from logsift.operators.timelines import last_before
 from logsift.session import prepare, work_path
 from logsift.sources.tables import read_table
 
@@ -332,8 +333,9 @@ SELECT src_file, doc_id, clf_id, clf_b2 FROM (
 def neighbour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time since the previous record of the same source file in event-time order."""
     records = read_table(spark, data_dir, "log_records").select("doc_id", "src_file", "clf_utc_ms", "ingested_at")
-    gaps = keyed.gaps_to_previous(records, "src_file", ["clf_utc_ms", "doc_id", "ingested_at"], "clf_utc_ms")
-    return gaps.select("doc_id", "src_file", "clf_utc_ms", "gap_ms")
+    timed = records.where("clf_utc_ms IS NOT NULL")
+    earlier = last_before(timed, "src_file", ["clf_utc_ms", "doc_id", "ingested_at"], F.col("clf_utc_ms"), "previous")
+    return earlier.select("doc_id", "src_file", "clf_utc_ms", (F.col("clf_utc_ms") - F.col("previous")).alias("gap_ms"))
 
 
 NEIGHBOUR_GAPS_SQL = """

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +60,8 @@ def custom_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trade_filter():
     channel = "trade"
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.loc[pdf["channel"] == channel, ["log_id", "role_id", "chat_msg"]]
+    def fn(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pc.equal(batch["channel"], channel)).select(["log_id", "role_id", "chat_msg"])
 
     return fn
 

@@ -92,13 +92,6 @@ def test_subtract_keeps_every_copy(spark):
     assert sorted(r.v for r in keyed.subtract_bag(left, right, "v").collect() if r.v is not None) == [1, 1]
 
 
-def test_gaps_cross_bucket_edges(spark):
-    rows = [("a", 1, 10), ("a", 2, 3_600_005), ("a", 3, 3_600_005), ("a", 4, 9_000_000), ("b", 5, 7)]
-    df = spark.createDataFrame(rows, "k string, id int, t bigint")
-    got = {r.id: r.gap for r in keyed.gaps_to_previous(df, "k", ["t", "id"], "t", bucket_ms=3_600_000, out="gap").collect()}
-    assert got == {1: None, 2: 3_599_995, 3: 0, 4: 5_399_995, 5: None}
-
-
 def test_global_positions_are_dense(spark):
     df = spark.range(0, 1000).select(F.col("id").alias("k"))
     got = keyed.global_positions(df, [F.col("k").cast("string")], 7).collect()

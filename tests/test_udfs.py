@@ -1,5 +1,6 @@
 import pytest
 
+from logsift.operators import udfs
 from logsift.plans import keyed as kp
 from logsift.plans import udfs as up
 from tests.conftest import as_bag, assert_same, duck
@@ -49,7 +50,6 @@ def test_pipe_command(spark, request, which):
 
 
 def test_combiner_independent_of_partitioning(spark, sf001):
-    from logsift.operators import udfs
     from logsift.sources.tables import read_table
 
     records = read_table(spark, sf001, "log_records")
@@ -58,3 +58,19 @@ def test_combiner_independent_of_partitioning(spark, sf001):
     a = udfs.combine_by_key(records.repartition(1), "src_file", "clf_b2", *args)
     b = udfs.combine_by_key(records.repartition(13), "src_file", "clf_b2", *args)
     assert as_bag(a.collect()) == as_bag(b.collect())
+
+
+def test_large_integers_and_nan_reach_user_functions(spark):
+    """Made-up values that a detour over floating-point numbers or pandas nulls would change."""
+    big = 2**53 + 1
+    rows = spark.createDataFrame([("a", big), ("a", big), ("a", None), ("b", None)], "src_file string, clf_b2 bigint").coalesce(1)
+    means = udfs.combine_by_key(
+        rows, "src_file", "clf_b2", up._create, up._merge_value, up._merge_combiners, up._finish, "total bigint, n bigint",
+        "src_file string, n bigint, total bigint, mean double",
+    )
+    assert {r.src_file: (r.n, r.total) for r in means.collect()} == {"a": (2, 2 * big), "b": (0, None)}
+    chat = spark.createDataFrame(
+        [(1, 1, float("nan"), "trade"), (2, big, None, "trade"), (3, 1, 1.0, "world")], "log_id bigint, role_id bigint, chat_msg double, channel string"
+    )
+    kept = udfs.map_partitions(chat, up._trade_filter, "log_id bigint, role_id bigint, chat_msg double")
+    assert as_bag(kept.collect()) == as_bag([(1, 1, float("nan")), (2, big, None)])
