@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.keyed import broadcast_if_small, epoch_ntz, ms_to_timestamp
 from logsift.streaming import jobs
+from logsift.streaming.silence import silences
 from logsift.streaming.topics import decode_behaviour
 
 EVENT_SCHEMA = (
@@ -24,6 +25,8 @@ EVENT_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "partition int, offset bigint, value string, broker_time timestamp_ntz"
 LATENESS = "2 hours"
+#: Just over the lateness allowed, so that an event that is exactly as late still counts.
+FULL_LATENESS = "2 hours 1 second"
 
 
 def _paths(root: str, name: str) -> tuple[str, str]:
@@ -118,7 +121,7 @@ def _windowed_store(spark, grouped: DataFrame, root: str, name: str, keys: list[
     """Keep the newest value of each window and key in a table divided by day."""
     out, chk = _paths(root, name)
     jobs.run_available(jobs.upsert_sink(grouped, out, chk, keys, ["updated_in"], F.col("window_start").cast("date")))
-    return jobs.read_upserted(spark, out, schema)
+    return jobs.read_upserted(spark, out, schema, keys, ["updated_in"])
 
 
 def window_totals(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
@@ -146,21 +149,23 @@ def latest_by_user(spark: SparkSession, messages: DataFrame, root: str, parts: i
     """A keyed table of each user's latest event, upserted batch by batch.
 
     Events are ordered by ``(event_time, partition, offset)``, so late ones replace nothing.  Users are
-    dealt to ``parts`` parts by hash; a batch rewrites the parts of its users.
+    dealt to ``parts`` parts by hash.
     """
     events, _ = decode_behaviour(messages)
     latest = events.select("user_id", "action", "page", "event_time", "partition", "offset")
     out, chk = _paths(root, "latest_by_user")
     part = F.pmod(F.xxhash64("user_id"), F.lit(parts))
-    jobs.run_available(jobs.upsert_sink(latest, out, chk, ["user_id"], ["event_time", "partition", "offset"], part, "append"))
-    return jobs.read_upserted(spark, out, "user_id bigint, action string, page string, event_time timestamp_ntz, partition int, offset bigint")
+    keys, order = ["user_id"], ["event_time", "partition", "offset"]
+    jobs.run_available(jobs.upsert_sink(latest, out, chk, keys, order, part, "append"))
+    schema = "user_id bigint, action string, page string, event_time timestamp_ntz, partition int, offset bigint"
+    return jobs.read_upserted(spark, out, schema, keys, order)
 
 
 def duplicate_audit(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """The hourly duplicate-log audit over log records as they are ingested.
 
     Copies are counted per (hour of event time, source file, record id) in a
-    watermarked streaming aggregation; groups with at least two copies are reported.
+    watermarked streaming aggregation; only groups with at least two copies are stored.
     """
     timed = records.filter(F.col("clf_utc_ms").isNotNull()).select(
         "src_file", "clf_id", ms_to_timestamp("clf_utc_ms").alias("event_time")
@@ -168,10 +173,10 @@ def duplicate_audit(spark: SparkSession, records: DataFrame, root: str) -> DataF
     grouped = jobs.windowed_aggregate(
         timed, "event_time", "1 hour", None, LATENESS, ["src_file", "clf_id"], [F.count(F.lit(1)).alias("copies")]
     )
-    store = _windowed_store(spark, grouped, root, "duplicate_audit", ["window_start", "src_file", "clf_id"],
+    store = _windowed_store(spark, grouped.filter(F.col("copies") >= 2), root, "duplicate_audit", ["window_start", "src_file", "clf_id"],
                             "window_start timestamp_ntz, src_file string, clf_id bigint, copies bigint")
     start_ms = F.timestamp_diff("MILLISECOND", epoch_ntz(), F.col("window_start"))
-    return store.filter(F.col("copies") >= 2).select(
+    return store.select(
         start_ms.alias("slice_start"), (start_ms + 3_600_000).alias("slice_end"), "src_file", "clf_id", "copies"
     )
 
@@ -200,3 +205,60 @@ def late_redeliveries(spark: SparkSession, records: DataFrame, root: str) -> Dat
     return groups.select(
         "slice_start", (F.col("slice_start") + hour).alias("slice_end"), "src_file", "clf_id", "copies", missed.alias("late_redeliveries")
     )
+
+
+def _events_once(messages: DataFrame, condition: str = "true") -> DataFrame:
+    """Decoded events that meet ``condition``, without those that their producer sent again."""
+    keyed = messages.withColumn("event_key", F.unhex(F.sha2("value", 256)))
+    events, _ = decode_behaviour(keyed, ("event_key",))
+    return jobs.once_each(events.where(condition), "event_key", "event_time", FULL_LATENESS)
+
+
+def views_before_purchase(spark: SparkSession, messages: DataFrame, root: str, minutes: int = 10) -> DataFrame:
+    """Purchases joined to their users' page views of the ``minutes`` before them while both are arriving.
+
+    Both sides are cut into pieces of time, so a busy user's state is spread over tasks.  The watermark
+    tells when a purchase or a view can find no more partners and is forgotten.
+    """
+    piece = F.floor(F.unix_seconds("event_ts") / (60 * minutes))
+    purchases = _events_once(messages, "action = 'purchase'").select(
+        "user_id", F.explode(F.array(piece - 1, piece)).alias("piece"), F.col("event_ts").alias("purchase_ts"), F.col("page").alias("purchase_page")
+    )
+    views = _events_once(messages, "action = 'page_view'").select(
+        F.col("user_id").alias("viewer"), piece.alias("view_piece"), F.col("event_ts").alias("view_ts"), F.col("page").alias("view_page"), "dwell_ms"
+    )
+    shortly_before = f"view_ts < purchase_ts AND view_ts >= purchase_ts - INTERVAL {minutes} MINUTES"
+    pairs = purchases.join(views, F.expr(f"user_id = viewer AND piece = view_piece AND {shortly_before}"))
+    time = lambda kind: F.col(f"{kind}_ts").cast("timestamp_ntz").alias(f"{kind}_time")
+    out, chk = _paths(root, "views_before_purchase")
+    found = pairs.select("user_id", time("purchase"), "purchase_page", time("view"), "view_page", "dwell_ms")
+    jobs.run_available(jobs.file_sink(found, out, chk))
+    return spark.read.schema(found.schema).parquet(out)
+
+
+def user_sessions(spark: SparkSession, messages: DataFrame, root: str, pause: str = "30 minutes") -> DataFrame:
+    """Visits of each user, written when the watermark shows them to be over.
+
+    The result adds the visits still open when the input ended, as the stopped query's state holds them.
+    """
+    visits = _events_once(messages).groupBy("user_id", F.session_window("event_ts", pause).alias("visit")).agg(
+        F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("events"), F.sum("dwell_ms").alias("dwell_total")
+    )
+    time = lambda col, name: F.col(col).cast("timestamp_ntz").alias(name)
+    closed = visits.select("user_id", time("visit.start", "session_start"), time("last", "session_end"), "events", "dwell_total")
+    out, chk = _paths(root, "user_sessions")
+    jobs.run_available(jobs.file_sink(closed, out, chk))
+    still_open = jobs.open_state(spark, chk, "sessionWindowStateStoreSaveExec").select(
+        "value.user_id", time("value.session_window.start", "session_start"), time("value.max", "session_end"),
+        F.col("value.count").alias("events"), F.col("value.sum").alias("dwell_total"),
+    )
+    return spark.read.schema(closed.schema).parquet(out).unionByName(still_open)
+
+
+def silent_users(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Users without an event for an hour, with the time of their last one, reported while the topic arrives."""
+    events, _ = decode_behaviour(messages)
+    found = silences(events, "user_id", "event_time", 3_600_000, LATENESS)
+    out, chk = _paths(root, "silent_users")
+    jobs.run_available(jobs.file_sink(found, out, chk))
+    return spark.read.schema(found.schema).parquet(out)

@@ -8,8 +8,8 @@ folder instead of adding to it.
 
 Stateful aggregations use event time with a watermark: a row later than the
 allowed lateness may be dropped, every other row counts.  They run in update
-mode and upsert each batch's changed groups into a keyed table, so windows still
-open when the input ends are reported too.
+mode and add each batch's changed groups to a keyed table, so windows still open
+when the input ends are reported too.
 """
 
 from __future__ import annotations
@@ -60,9 +60,9 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return rows.groupBy(*keys).agg(picked).select(*keys, "_v.*").select(*rows.columns)
 
 
-def _part_folders(spark: SparkSession, path: str) -> dict[str, dict[int, str]]:
-    """Folders of a keyed table: for each part, those of the batches that wrote it."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{BATCH_COL}=*", "part=*"))
+def _folders(spark: SparkSession, path: str, kind: str) -> dict[str, dict[int, str]]:
+    """Folders of one kind in a keyed table: for each part, those of the batches that wrote it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, kind, f"{BATCH_COL}=*", "part=*"))
     folders: dict[str, dict[int, str]] = {}
     for status in found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found) or []:
         folder = status.getPath()
@@ -71,43 +71,69 @@ def _part_folders(spark: SparkSession, path: str) -> dict[str, dict[int, str]]:
     return folders
 
 
-def upsert_sink(df: DataFrame, path: str, checkpoint: str, keys: list[str], order: list[str], part: Column, output_mode: str = "update"):
+def _versions(spark: SparkSession, path: str, until: int | None = None) -> dict[str, tuple[str | None, list[str], list[str]]]:
+    """For each part of a keyed table: its newest merged folder, the changes since, and folders that these replace.
+
+    With ``until``, as it was before that batch merged anything.
+    """
+    merged, out = _folders(spark, path, "merged"), {}
+    for part, changes in _folders(spark, path, "changes").items():
+        whole = {b: f for b, f in merged.get(part, {}).items() if until is None or b < until}
+        newest = max(whole, default=-1)
+        since = [f for b, f in changes.items() if b > newest and (until is None or b <= until)]
+        replaced = [f for b, f in [*whole.items(), *changes.items()] if b < newest or (b == newest and f != whole[b])]
+        out[part] = whole.get(newest), since, replaced
+    return out
+
+
+def upsert_sink(
+    df: DataFrame, path: str, checkpoint: str, keys: list[str], order: list[str], part: Column, output_mode: str = "update", merge_at: int = 8
+):
     """``foreachBatch`` sink that keeps a table with one row per key: the last one in ``order``.
 
-    ``part`` divides the keys into parts, such as days.  A batch merges its rows into the parts they belong
-    to and writes those anew under its own folder; the newest version of a part is the valid one.  A
-    replayed batch starts from the versions before it, so it changes nothing.  Versions that no replay can
-    need are removed if this run wrote them.  ``order`` may name ``updated_in``, the batch that a row came with.
+    ``part`` divides the keys into parts, such as days.  A batch writes its own rows only, and
+    ``read_upserted`` picks the last one of each key.  Once a part has ``merge_at`` batches of changes that
+    together are at least a quarter of its merged rows, the batch merges it, so a row is rewritten a few
+    times however long the stream runs.  A replayed batch replaces its folders and starts from what was
+    there before it.  Folders that a merge has replaced are removed by a later batch if this run wrote them.
+    ``order`` may name ``updated_in``, the batch that a row came with.
     """
-    written: set[int] = set()
+    written: set[str] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = latest_per_key(batch.withColumn("updated_in", F.lit(batch_id)), keys, order).withColumn("part", part.cast("string")).persist()
-        touched = [r.part for r in rows.select("part").distinct().collect()]
-        before = []
-        for name, versions in _part_folders(spark, path).items():
-            earlier = sorted(b for b in versions if b < batch_id)
-            if earlier and name in touched:
-                before.append(versions[earlier[-1]])
-            for b in written.intersection(earlier[:-1]):
-                old = spark._jvm.org.apache.hadoop.fs.Path(versions[b])
-                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
-        merged = rows
-        if before:
-            stored = spark.read.schema(rows.drop("part").schema).parquet(*before).withColumn("part", part.cast("string"))
-            merged = latest_per_key(stored.unionByName(rows), keys, order)
-        merged.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(os.path.join(path, f"{BATCH_COL}={batch_id}"))
-        rows.unpersist()
-        written.add(batch_id)
+        files = spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        at = lambda folder: spark._jvm.org.apache.hadoop.fs.Path(folder)
+        size = lambda folders: sum(files.getContentSummary(at(f)).getLength() for f in folders)
+
+        def store(rows: DataFrame, kind: str) -> None:
+            folder = os.path.join(path, kind, f"{BATCH_COL}={batch_id}")
+            rows.withColumn("part", part.cast("string")).hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(folder)
+            written.add(f"/{kind}/{BATCH_COL}={batch_id}/")
+
+        rows = latest_per_key(batch.withColumn("updated_in", F.lit(batch_id)), keys, order)
+        store(rows, "changes")
+        due = []
+        for whole, changes, replaced in _versions(spark, path, until=batch_id).values():
+            for folder in replaced:
+                if any(own in folder for own in written):
+                    files.delete(at(folder), True)
+            before = [whole] if whole else []
+            if len(changes) >= merge_at and 4 * size(changes) >= size(before):
+                due += before + changes
+        if due:
+            store(latest_per_key(spark.read.schema(rows.schema).parquet(*due), keys, order), "merged")
 
     return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode(output_mode)
 
 
-def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table that ``upsert_sink`` keeps at ``path``: the newest version of every part."""
-    folders = [versions[max(versions)] for versions in _part_folders(spark, path).values()]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def read_upserted(spark: SparkSession, path: str, schema: str, keys: list[str], order: list[str]) -> DataFrame:
+    """The table that ``upsert_sink`` keeps at ``path``: the last row of every key."""
+    folders = [f for whole, changes, _ in _versions(spark, path).values() for f in [*([whole] if whole else []), *changes]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = latest_per_key(spark.read.schema(f"{schema}, updated_in int").parquet(*folders), keys, order)
+    return rows.drop("updated_in")
 
 
 def event_ts(col: str) -> Column:
@@ -138,3 +164,19 @@ def windowed_aggregate(
     w = F.window("_ts", length, slide) if slide else F.window("_ts", length)
     grouped = watermarked.groupBy(w.alias("_w"), *keys).agg(*aggs)
     return grouped.select(F.col("_w.start").cast("timestamp_ntz").alias("window_start"), *keys, *[a for a in grouped.columns if a not in ("_w", *keys)])
+
+
+def once_each(events: DataFrame, key: str, time_col: str, lateness: str) -> DataFrame:
+    """The first arrival of each ``key``, with the watermarked time ``event_ts``.
+
+    Keys are forgotten once the watermark has passed their time; repetitions that arrive later still are
+    too late to be taken in.
+    """
+    timed = events.withColumn("event_ts", event_ts(time_col)).withWatermark("event_ts", lateness)
+    return timed.dropDuplicates([key, "event_ts"])
+
+
+def open_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame:
+    """What a stateful operator of a stopped query still holds: (key, value, partition_id)."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName") == operator)
+    return spark.read.format("statestore").option("operatorId", operators.first().operatorId).load(checkpoint)

@@ -53,8 +53,8 @@ def _typed(v: Column, name: str, kind: str, spark_type: str) -> Column:
     return F.when(J.kind(v, name) == kind, F.try_variant_get(v, f"$.{name}", spark_type))
 
 
-def decode_behaviour(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode behaviour messages into (events, quarantine).
+def decode_behaviour(messages: DataFrame, carried: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Decode behaviour messages into (events, quarantine); events keep the ``carried`` columns too.
 
     A message is an event when its value is a JSON object with integer ``user_id``
     and ``ts``; any other field of the wrong type is null.  Undecodable messages
@@ -76,6 +76,7 @@ def decode_behaviour(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         _typed(pv, "dwell_ms", "BIGINT", "bigint").alias("dwell_ms"),
         _typed(pv, "query", "STRING", "string").alias("query"),
         F.col("timestamp").cast("timestamp_ntz").alias("broker_time"),
+        *carried,
     )
     quarantine = tagged.filter(~F.col("_ok")).select(
         "partition", "offset", F.col("value").cast("string").alias("value"), F.col("timestamp").cast("timestamp_ntz").alias("broker_time")
