@@ -1,25 +1,26 @@
 """URL filtering by host rules and, where none fits, by a tree of path templates per host.
 
-Every host has a tree of path templates, built level by level.  A segment stays literal if many of its
-node's URLs share it and the labels below it differ from those of its siblings; otherwise it is a
-variable, or too like its siblings to stand alone, and merges into the node's wildcard.  A template is
-rejected if its share of blocked labels, smoothed by its host's and that by the overall share, is high.
-The overall share is one of all URLs, so that rules which mostly block do not speak against other hosts.
+Every host has a tree of path templates, built level by level to the depth of its paths.  A segment stays
+literal if many of its node's URLs share it and the rules block another share of them than of the node's
+URLs; otherwise it is a variable, or too like its siblings to stand alone, and merges into the node's
+wildcard.  A template is rejected if its share of blocked labels, smoothed by its host's and that by the
+overall share, is high.  A template without a label of its own is never rejected: what is known of its
+siblings does not hold for it.  The overall share is one of all URLs, so that rules which mostly block do
+not speak against other hosts.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from logsift.sources.sinks import publish
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Levels of a template; deeper segments fall under their third-level template.
-LEVELS = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
@@ -55,32 +56,41 @@ def matching_rule(rules: tuple[Rule, ...]) -> Column:
 
 
 def templates(spark: SparkSession, urls: DataFrame, least_share: float, confidence: float) -> DataFrame:
-    """Add the template levels to stored ``urls`` (host, path, blocked 0/1/null, ...).
+    """Add the path template to stored ``urls`` (host, path, blocked 0/1/null, ...).
 
     A segment is kept if at least ``least_share`` of its node's URLs have it, and if its share of blocked
-    labels differs from the node's by more than Hoeffding's bound at ``confidence``.
+    URLs differs from the node's by more than Hoeffding's bound at ``confidence``.  Nodes whose URLs are all
+    labelled, hold no blocked one, or are too few to ever differ that much are not divided further; only
+    the URLs of other nodes are read again for the next level.
     """
     # A node has at most 1 / least_share literal children, so trees stay small however large a host is.
-    parts = F.split(F.regexp_replace("path", "^/+", ""), "/+")
-    urls = urls.withColumn("parts", parts)
-    width = F.sqrt(F.lit(0.5) * F.log(F.lit(2 / (1 - confidence))))
-    done: list[str] = ["host"]
-    for i, level in enumerate(LEVELS):
-        rows = urls.withColumn("segment", F.coalesce(F.get("parts", F.lit(i)), F.lit("")))
-        children = rows.groupBy(*done, "segment").agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-        gap = F.abs(F.try_divide("bad", "labelled") - F.try_divide("all_bad", "all_labelled"))
-        bound = width * (F.try_divide(F.lit(1), F.sqrt("labelled")) + F.try_divide(F.lit(1), F.sqrt("all_labelled")))
-        totals = children.groupBy(*done).agg(F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    width = math.sqrt(0.5 * math.log(2 / (1 - confidence)))
+    counts = F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")
+    columns = [*urls.columns, "template"]
+    grown = urls.withColumn("parts", F.split(F.regexp_replace("path", "^/+|/+$", ""), "/+")).withColumn("template", F.col("host"))
+    done, level = [], 0
+    while True:
+        nodes = grown.groupBy("template").agg(*counts)
+        divided = nodes.where((F.col("bad") > 0) & (F.col("labelled") < F.col("n")) & (F.col("n") > 4 * width**2))
+        divided = publish(spark, divided.select("template", F.col("n").alias("all_n"), F.col("bad").alias("all_bad")), "url-nodes")
+        rows = grown.join(divided, "template", "left")
+        goes_on = F.col("all_n").isNotNull() & (F.size("parts") > level)
+        done.append(rows.where(~goes_on).select(*columns))
+        if divided.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        # A star in a URL is written as its escape, so that it can't be taken for the wildcard.
+        rows = rows.where(goes_on).withColumn("segment", F.replace(F.get("parts", F.lit(level)), F.lit("*"), F.lit("%2A")))
+        children = rows.groupBy("template", "segment", "all_n", "all_bad").agg(*counts)
+        gap = F.abs(F.col("bad") / F.col("n") - F.col("all_bad") / F.col("all_n"))
         literal = (
-            children.join(publish(spark, totals, "url-nodes"), done)
-            .where((F.col("n") >= least_share * F.col("all_n")) & (F.col("n") > 1) & (F.col("labelled") > 0))
-            .where(gap > bound)
-            .select(*done, "segment", F.col("segment").alias("kept"))
+            children.where(F.col("n") >= least_share * F.col("all_n"))
+            .where(gap > width * (1 / F.sqrt("n") + 1 / F.sqrt("all_n")))
+            .select("template", "segment", F.col("segment").alias("kept"))
         )
-        literal = publish(spark, literal, "url-literals")
-        urls = publish(spark, rows.join(literal, [*done, "segment"], "left").withColumn(level, F.coalesce("kept", F.lit("*"))).drop("segment", "kept"), "url-templates")
-        done.append(level)
-    return urls.drop("parts")
+        below = rows.join(publish(spark, literal, "url-literals"), ["template", "segment"], "left")
+        below = below.withColumn("template", F.concat_ws("/", "template", F.coalesce("kept", F.lit("*"))))
+        grown = publish(spark, below.select(*columns, "parts"), "url-templates")
+        level += 1
 
 
 def judge_urls(
@@ -90,23 +100,20 @@ def judge_urls(
     """Allow or block every URL: by the longest rule that fits, else by its path template.
 
     The rules' verdicts are the labels that templates are judged by.  Returns (page_id, host, path, rule,
-    verdict, template, purity): ``purity`` is the template's smoothed share of blocked labels.  Null URLs
-    and URLs without ``://`` have an empty host and path and are judged like any other; repeated rows get
-    equal verdicts; with no labels at all everything is allowed.
+    verdict, template, purity): ``purity`` is the template's smoothed share of blocked labels, null without
+    labels.  Null URLs and URLs without ``://`` have an empty host and path and are judged like any other;
+    repeated rows get equal verdicts; with no labels at all everything is allowed.
     """
     host, path = host_and_path("url")
     urls = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")).select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("match", matching_rule(rules))
     urls = urls.select("page_id", "host", "path", "match.rule", "match.verdict", F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("int")).alias("blocked"))
     urls = templates(spark, publish(spark, urls, "url-rules"), least_share, confidence)
-    keys = ["host", *LEVELS]
-    leaves = urls.groupBy(*keys).agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    leaves = urls.groupBy("host", "template").agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    leaves = publish(spark, leaves, "url-leaves")
     total, bad = leaves.agg(F.sum("n"), F.sum("bad")).first()
-    purity = F.lit(bad / total if total else 0.0)
-    for node in (Window.partitionBy("host"), Window.partitionBy(*keys)):
-        purity = (F.sum("bad").over(node) + prior_weight * purity) / (F.sum("labelled").over(node) + prior_weight)
-    judged = publish(spark, leaves.select(*keys, purity.alias("purity")), "url-purity")
+    hosts = leaves.groupBy("host").agg(((F.sum("bad") + prior_weight * (bad / total if total else 0.0)) / (F.sum("labelled") + prior_weight)).alias("host_purity"))
+    purity = F.when(F.col("labelled") > 0, (F.col("bad") + prior_weight * F.col("host_purity")) / (F.col("labelled") + prior_weight))
+    judged = leaves.join(hosts, "host").select("template", purity.alias("purity"))
     verdict = F.coalesce("verdict", F.when(F.col("purity") >= reject_at, "block").otherwise("allow"))
-    return urls.join(judged, keys).select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), F.concat_ws("/", *keys).alias("template"), "purity"
-    )
+    return urls.join(judged, "template").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity")

@@ -28,7 +28,26 @@ def test_templates_take_over_where_no_rule_fits(spark):
     urls = [f"http://bad.net/{part}/{n}" for part in ("ads", "news") for n in range(100, 300)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id INT, url STRING")
     found = url_filter.judge_urls(spark, pages, rules).collect()
-    assert {(r.template, r.verdict) for r in found} == {("bad.net/ads/*/*", "block"), ("bad.net/news/*/*", "allow")}
+    assert {(r.template, r.verdict) for r in found} == {("bad.net/ads/*", "block"), ("bad.net/news", "allow")}
+
+
+def judged(spark, urls, *rules):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id INT, url STRING")
+    return {r.path: r.verdict for r in url_filter.judge_urls(spark, pages, rules).collect()}
+
+
+def test_a_blocked_part_of_a_host_leaves_the_others_alone(spark):
+    urls = [f"http://shop.com/{part}/{n}" for part in ("de", "en") for n in range(100)] + [f"http://shop.com/{n}" for n in range(40)]
+    found = judged(spark, urls, url_filter.Rule("block", "com", "/de/"))
+    assert {(path.startswith("/de/"), verdict) for path, verdict in found.items()} == {(True, "block"), (False, "allow")}
+
+
+def test_templates_reach_as_deep_as_paths(spark):
+    urls = [f"http://a.net/{n % 7}/x/*/{part}/{n}" for part in ("ads", "news") for n in range(100, 300)]
+    rules = [url_filter.Rule("block", "a.net", f"/{n}/x/*/ads/1") for n in range(7)]
+    found = judged(spark, urls, *rules)
+    assert len(found) == 400
+    assert {("/ads/" in path, verdict) for path, verdict in found.items()} == {(True, "block"), (False, "allow")}
 
 
 def test_rules_that_only_block_leave_other_hosts_alone(spark):
