@@ -117,6 +117,41 @@ def test_licenses(spark, odd_docs, no_docs):
     assert [(n.label, n.place, n.score) for n in row.notices] == [("mit", 3, 1.0), ("reserved", 13, 1.0)]
 
 
+def test_position_decides_on_licenses():
+    index = licenses.build_index()
+    labels = lambda text: set(licenses.notices_in(index, licenses.words_of(text.encode())))
+    assert labels("Our lawyers do not like the MIT License at all, and released a note under the title License.") == set()
+    assert labels("software free associated obtaining MIT person charge granted free of charge documentation copy") == set()
+    assert labels("Permission is herewith granted, free of charge, to all persons obtaining a copy of this software "
+                  "and any associated documentation files (the Software), to deal in the Software without restriction") == {"mit"}
+    for label, text, _ in licenses.TEMPLATES:
+        assert label in labels(f"/* {text} */"), text
+
+
+def test_licenses_equal_a_search_of_every_place():
+    """Notices with words changed at random: the index finds what trying each template at each place finds."""
+    rng, index = random.Random(5), licenses.build_index()
+    vocabulary = sorted({w for t in index.templates for w in t.words})
+    found_any = 0
+    for _ in range(300):
+        words = rng.choices(vocabulary, k=rng.randrange(20))
+        for template in rng.sample(index.templates, 2):
+            words += [rng.choice(vocabulary) if rng.random() < 0.1 else w for w in template.words if rng.random() > 0.05]
+        expected = {}
+        for i, t in enumerate(index.templates):
+            rare = {at for places in index.postings.values() for j, at in places if j == i}
+            for start in range(-len(t.words), len(words)):
+                stands = lambda at, shift: 0 <= start + at + shift < len(words) and words[start + at + shift] == t.words[at]
+                near = {at for at in rare if any(stands(at, d) for d in range(-t.slack, t.slack + 1))}
+                if len(near) > 1 and any(stands(at, 0) for at in rare):
+                    score = licenses.score_at(t, words, start)
+                    if score >= licenses.LEAST_SCORE:
+                        expected[t.label] = min(expected.get(t.label, (0, 0)), (-score, max(start, 0)))
+        assert licenses.notices_in(index, words) == {k: (-s, place) for k, (s, place) in expected.items()}
+        found_any += bool(expected)
+    assert found_any > 100
+
+
 def test_personal_data_as_written_and_disguised():
     # All addresses and numbers here are made up for the test.
     text = "a@b.c.d x.y@z 1.2.3.4; 300.1.1.1; 4111 1111 1111 1111; 4111111111111112; +1 (555) 010-9999 +12"
