@@ -12,6 +12,7 @@ import base64
 import re
 import unicodedata
 from functools import cache, lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -24,8 +25,8 @@ from logsift.llm.texts import map_texts
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 TWO_SPACES = re.compile(f"[{SPACE}][{SPACE}]")
 
-#: Pieces whose rows one recursive query holds at once, and encoded words that a worker remembers.
-PIECES, REMEMBERED = 20_000, 150_000
+#: Pieces whose rows one recursive query holds at once, and encoded words in each of a worker's two memories.
+PIECES, REMEMBERED = 20_000, 250_000
 
 #: One row per token.  A word that still has a mergeable pair gets its best one (rank and place in one
 #: number, so the lowest rank wins and then the leftmost place); a word without one is done.  Rows stay in
@@ -54,8 +55,9 @@ WITH RECURSIVE state(word, place, token, done) AS (
 SELECT word, list(token ORDER BY place) AS ids FROM state WHERE done GROUP BY word ORDER BY word
 """
 
+#: Bytes travel as the Latin-1 characters of the same codes, which text functions can join.
 DECODE_SQL = """
-SELECT text, unhex(string_agg(v.bytes, '' ORDER BY place)) AS bytes
+SELECT text, array_to_string(list(v.bytes ORDER BY place), '') AS bytes
 FROM ids JOIN vocabulary v USING (token) GROUP BY text ORDER BY text
 """
 
@@ -90,12 +92,14 @@ class Coder:
             if token[:i] in ranks and token[i:] in ranks
         ]
         self.ranks = ranks
+        self.whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         first, second, merged = (pa.array(c, pa.int32()) for c in zip(*pairs))
         self._store("merges", pa.table({"first": first, "second": second, "merged": merged}))
-        self._store("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.hex() for t in ranks]}))
+        self._store("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in ranks]}))
 
     def _store(self, name: str, rows: pa.Table) -> None:
         self.db.register("rows", rows)
@@ -109,9 +113,9 @@ class Coder:
         finally:
             self.db.unregister(name)
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of each piece; a piece that is a token itself is not split."""
-        out = [[self.ranks[p]] if p in self.ranks else [] for p in pieces]
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece as 32-bit integers; a piece that is a token itself is not split."""
+        out = [self.whole.get(p, b"") for p in pieces]
         split = [i for i, ids in enumerate(out) if not ids and pieces[i]]
         for start in range(0, len(split), PIECES):
             part = split[start : start + PIECES]
@@ -123,32 +127,44 @@ class Coder:
                 "place": (np.arange(len(codes)) - first).astype(np.int32),
                 "token": self.byte_ids[codes],
             })
-            for i, ids in zip(part, self._query(ENCODE_SQL, "symbols", symbols)["ids"].to_pylist()):
-                out[i] = ids
+            found = self._query(ENCODE_SQL, "symbols", symbols)["ids"].combine_chunks()
+            ids = found.flatten().to_numpy().tobytes()
+            ends = (4 * np.cumsum(found.value_lengths().to_numpy())).tolist()
+            for i, begin, end in zip(part, [0, *ends], ends):
+                out[i] = ids[begin:end]
         return out
 
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that ``words`` are remembered.
+
+        When the memory is full it becomes the earlier one, from which words still in use are taken back, so
+        only words that have not occurred for long are forgotten.
+        """
+        if len(self.words) > REMEMBERED:
+            self.words, self.earlier = {}, self.words
+        missing = words.difference(self.words)
+        known = missing.intersection(self.earlier)
+        self.words.update(zip(known, map(self.earlier.__getitem__, known)))
+        new = list(missing - known)
+        pieces = list(map(piece_pattern().findall, new))
+        distinct = list(set(chain.from_iterable(pieces)))
+        ids = dict(zip(distinct, self.encode_pieces([p.encode() for p in distinct])))
+        self.words.update((word, b"".join([ids[p] for p in found])) for word, found in zip(new, pieces))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text.
 
         A text is cut before single spaces, which no piece crosses, so that each distinct word is looked up;
         a text with white space in a row is cut into pieces as a whole.
         """
-        pattern = piece_pattern()
         cut = []
         for text in texts:
             if TWO_SPACES.search(text):
-                cut.append(pattern.findall(text))
+                cut.append(piece_pattern().findall(text))
             else:
                 head, *rest = text.split(" ")
                 cut.append([head, *[" " + w for w in rest]])
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = list({w for words in cut for w in words if w not in self.words})
-        pieces = [pattern.findall(w) for w in new]
-        distinct = list({p for found in pieces for p in found})
-        ids = dict(zip(distinct, self.encode_pieces([p.encode() for p in distinct])))
-        for word, found in zip(new, pieces):
-            self.words[word] = np.array([i for p in found for i in ids[p]], np.int32).tobytes()
+        self._learn(set(chain.from_iterable(cut)))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
@@ -156,13 +172,13 @@ class Coder:
         lengths = np.array([len(x) for x in ids], np.int64)
         rows = pa.table({
             "text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-            "place": np.arange(lengths.sum()),
+            "place": np.concatenate([np.arange(n, dtype=np.int32) for n in [*lengths, 0]]),
             "token": np.concatenate([*ids, np.empty(0, np.int32)]),
         })
         found = self._query(DECODE_SQL, "ids", rows)
         out = [b""] * len(ids)
         for text, value in zip(found["text"].to_pylist(), found["bytes"].to_pylist()):
-            out[text] = value
+            out[text] = value.encode("latin-1")
         return out
 
 
@@ -172,12 +188,13 @@ def coder(rank_file: bytes) -> Coder:
 
 
 def byte_pair_tokens(
-    spark: SparkSession, docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text"
+    spark: SparkSession, docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
+    decode: bool = True,
 ) -> DataFrame:
     """Encode every whole text by the ranks in ``rank_path`` (a file the driver can open) and decode the ids again.
 
-    Returns (doc_id, ids ARRAY<INT>, decoded BINARY).  Null and empty texts have no ids; repeated rows and
-    null ids are kept as they are; other input columns are ignored.
+    Returns (doc_id, ids ARRAY<INT>, decoded BINARY), the last only if ``decode``.  Null and empty texts have no
+    ids; repeated rows and null ids are kept as they are; other input columns are ignored.
     """
     with open(rank_path, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
@@ -185,6 +202,11 @@ def byte_pair_tokens(
     def each(texts: list[bytes]) -> tuple:
         own = coder(ranks.value)
         ids = own.encode([t.decode("utf-8", "replace") for t in texts])
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        flat = np.concatenate([*ids, np.empty(0, np.int32)])
+        coded = pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))
+        if not decode:
+            return (coded,)
         decoded = []
         start = size = 0
         for i, x in enumerate(ids):  # a bounded number of token rows at once
@@ -192,8 +214,7 @@ def byte_pair_tokens(
             if size > 500_000 or i + 1 == len(ids):
                 decoded += own.decode(ids[start : i + 1])
                 start, size = i + 1, 0
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        flat = np.concatenate([*ids, np.empty(0, np.int32)])
-        return pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32())), pa.array(decoded, pa.binary())
+        return coded, pa.array(decoded, pa.binary())
 
-    return map_texts(docs, {"doc_id": id_col}, text_col, "ids ARRAY<INT>, decoded BINARY", each, at_once=3 << 20)
+    schema = "ids ARRAY<INT>, decoded BINARY" if decode else "ids ARRAY<INT>"
+    return map_texts(docs, {"doc_id": id_col}, text_col, schema, each, at_once=3 << 20)

@@ -217,6 +217,20 @@ def test_byte_pairs_equal_the_library(spark, odd_docs, no_docs, rank_path):
     assert [r.ids for r in rows] == [library.encode_ordinary(t) for t in expected]
     assert [bytes(r.decoded).decode() for r in rows] == expected
     assert byte_pairs.byte_pair_tokens(spark, no_docs, rank_path).count() == 0
+    only_ids = byte_pairs.byte_pair_tokens(spark, docs, rank_path, decode=False)
+    assert only_ids.columns == ["doc_id", "ids"] and [r.ids for r in only_ids.collect()] == [r.ids for r in rows]
+
+
+def test_byte_pairs_do_not_depend_on_remembered_words(rank_path, monkeypatch):
+    with open(rank_path, "rb") as file:
+        ranks = file.read()
+    rng = random.Random(8)
+    texts = [words(rng, 30) for _ in range(60)]
+    expected = [ids.tolist() for ids in byte_pairs.Coder(ranks).encode(texts)]
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 20)
+    forgetful = byte_pairs.Coder(ranks)
+    assert [forgetful.encode([t])[0].tolist() for t in texts] == expected
+    assert len(forgetful.words) < 60
 
 
 def test_mixing_meets_weights_and_budget(spark, odd_docs, no_docs):
