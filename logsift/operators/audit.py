@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.slices import SliceSpec, assign_slices, slice_end
-from logsift.operators.keyed import broadcast_if_small, ms_to_day
+from logsift.operators.keyed import DAY_MS, broadcast_if_small, ms_to_day
 
 
 def duplicate_groups(
@@ -280,3 +280,20 @@ def slice_counts(records: DataFrame, spec: SliceSpec, time_col: str = "clf_utc_m
     sliced = assign_slices(records.select(time_col), time_col, spec)
     counts = sliced.groupBy("slice_start").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("slice_start", slice_end(F.col("slice_start"), spec).alias("slice_end"), "rows")
+
+
+def unusual_days(records: DataFrame, first: int, end: int) -> DataFrame:
+    """Days on which a source has more than twice or less than half of its median daily number of records.
+
+    Days are numbers since 1970, ``end`` excluded; a day without a record counts as 0.  Records delivered
+    again count once.  A source has one number a day, so its days fit a row.
+    """
+    once = records.select("src_file", "clf_id", "clf_utc_ms", "message").distinct()
+    daily = once.groupBy("src_file", F.floor(F.col("clf_utc_ms") / DAY_MS).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    by_source = daily.groupBy("src_file").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("found"))
+    counts = F.transform(F.sequence(F.lit(first).cast("long"), F.lit(end - 1).cast("long")), lambda d: F.coalesce(F.col("found")[d], F.lit(0)))
+    ordered, n = F.array_sort("counts"), end - first
+    usual = (ordered[(n - 1) // 2] + ordered[n // 2]) / 2
+    days = by_source.select("src_file", counts.alias("counts")).select("src_file", usual.alias("usual"), F.posexplode("counts").alias("i", "records"))
+    unusual = days.where((F.col("records") > 2 * F.col("usual")) | (2 * F.col("records") < F.col("usual")))
+    return unusual.select("src_file", F.date_from_unix_date(F.col("i") + first).alias("day"), "records", "usual")

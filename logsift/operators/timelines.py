@@ -17,22 +17,24 @@ from logsift.sources.sinks import publish
 MICROSECOND = timedelta(microseconds=1)
 
 
-def last_before(df: DataFrame, key: str, order: list[str], value: Column, out: str) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` among the earlier rows of the same key in ``order``.
+def last_before(df: DataFrame, key: str, order: list[str], values: dict[str, Column]) -> DataFrame:
+    """Add for each of ``values`` its last non-null value among the earlier rows of the same key in ``order``.
 
     Rows are dealt to tasks in ranges of (key, order).  Each task finds the values within its range; what
     lies before a range is carried over from the ranges before it.  Null keys are a key of their own.
     """
-    blocks = df.withColumn(out, value).repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
+    blocks = df.withColumns(values).repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id())
     blocks = publish(df.sparkSession, blocks, "rows_in_time_order")
-    ends = blocks.groupBy(key, "_block").agg(F.max_by(F.struct(out), F.when(F.col(out).isNotNull(), F.struct(*order))).alias("_end"))
+    last_of = lambda out: F.max_by(F.struct(out), F.when(F.col(out).isNotNull(), F.struct(*order)))
+    ends = blocks.groupBy(key, "_block").agg(*[last_of(out).alias(f"_end_{out}") for out in values])
     ranges = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.last(f"_end_{out}", ignorenulls=True).over(ranges).alias(f"_carried_{out}") for out in values]
     # A range begins within one key at most, so this has no more rows than there are ranges.
-    carried = ends.select(key, "_block", F.last("_end", ignorenulls=True).over(ranges).alias("_carried")).where("_carried IS NOT NULL")
+    carried = ends.select(key, "_block", *carried).where(" OR ".join(f"_carried_{out} IS NOT NULL" for out in values))
     earlier = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    found = blocks.withColumn(out, F.last(out, ignorenulls=True).over(earlier))
+    found = blocks.withColumns({out: F.last(out, ignorenulls=True).over(earlier) for out in values})
     joined = null_safe_join(found, F.broadcast(carried), [key, "_block"], "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col(f"_carried.{out}"))).select(*df.columns, out)
+    return joined.select(*df.columns, *[F.coalesce(out, f"_carried_{out}.{out}").alias(out) for out in values])
 
 
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, ties: list[str]) -> DataFrame:
@@ -46,7 +48,7 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
     rows = left.select(key, F.col(left_time).alias("_time"), F.lit(0).alias("_side"), of_left.alias("_left"))
     found = right.select(key, F.col(right_time).alias("_time"), F.lit(1).alias("_side"), tie.alias("_tie"), of_right.alias("_right"))
     merged = rows.unionByName(found, allowMissingColumns=True)
-    merged = last_before(merged, key, ["_time", "_side", "_tie"], F.col("_right"), "_found")
+    merged = last_before(merged, key, ["_time", "_side", "_tie"], {"_found": F.col("_right")})
     return merged.where("_side = 0").select("_left.*", "_found.*")
 
 

@@ -9,6 +9,7 @@ job with its statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.functions.slices import SliceSpec
 from logsift.operators import audit
@@ -86,7 +87,6 @@ GROUP BY s, src_file, clf_id HAVING count(*) >= 2
 
 def duplicates_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly duplicate groups of one source file inside the four-week range."""
-    from pyspark.sql import functions as F
 
     records = read_table(spark, data_dir, "log_records").filter(F.col("src_file") == "/var/log/edge00/access.log")
     groups = audit.duplicate_groups(records, SliceSpec(HOUR_MS, RANGE_START_MS, RANGE_END_MS))
@@ -265,6 +265,22 @@ FROM by_owner
 """
 
 
+def unusual_source_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the four weeks on which a source wrote over twice or under half its usual number of records."""
+    records = read_table(spark, data_dir, "log_records")
+    return audit.unusual_days(records.where(F.col("clf_utc_ms").between(RANGE_START_MS, RANGE_END_MS - 1)), RANGE_START_MS // DAY_MS, RANGE_END_MS // DAY_MS)
+
+
+UNUSUAL_SOURCE_DAYS_SQL = """
+WITH r AS (SELECT DISTINCT src_file, clf_id, clf_utc_ms, message FROM log_records WHERE clf_utc_ms >= 1709510400000 AND clf_utc_ms < 1711929600000),
+     g AS (SELECT src_file, day FROM (SELECT DISTINCT src_file FROM r), (SELECT DATE '2024-03-04' + CAST(unnest(range(28)) AS INTEGER) AS day)),
+     c AS (SELECT src_file, CAST(make_timestamp(clf_utc_ms * 1000) AS DATE) AS day, count(*) AS n FROM r GROUP BY ALL),
+     d AS (SELECT g.src_file, g.day, coalesce(n, 0) AS records, median(coalesce(n, 0)) OVER (PARTITION BY g.src_file) AS usual
+           FROM g LEFT JOIN c ON c.src_file = g.src_file AND c.day = g.day)
+SELECT src_file, day, records, usual FROM d WHERE records > 2 * usual OR 2 * records < usual
+"""
+
+
 def duplicate_audit_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies by day, log category and team, with the subtotals of every combination and the grand total."""
     groups = audit.duplicate_groups(read_table(spark, data_dir, "log_records"), SliceSpec(HOUR_MS))

@@ -10,8 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.text import tokens
 from logsift.operators import summaries
+from logsift.operators.keyed import session_starts
+from logsift.operators.search import answered
 from logsift.operators.timelines import as_of_join, interval_join
+from logsift.plans.search import POST_TOKENS_SQL, SQL_TOKEN
+from logsift.sources.sinks import publish
 from logsift.sources.tables import read_table
 from logsift.streaming.topics import decode_behaviour
 
@@ -100,3 +105,65 @@ def user_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_ACTION_TABLE_SQL = EVENTS_SQL + "SELECT user_id, " + ", ".join(
     f"count(*) FILTER (action = '{a}') AS {a}" for a in ACTIONS
 ) + f", count(*) FILTER (action IS NULL OR action NOT IN {ACTIONS}) AS other FROM e GROUP BY user_id"
+
+
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many visits begin, and how many of them view a page, then fill a cart, then purchase."""
+    return funnel(distinct_events(spark, data_dir))
+
+
+def funnel(events: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Visits by the day they start on, and how many reach each step in strictly ascending time.
+
+    A visit's first view and last purchase say whether a cart lies between them, so the order of all its
+    events is never needed.
+    """
+    visit = ["user_id", "session_start"]
+    actions = publish(events.sparkSession, session_starts(events, "user_id", "event_time", pause_minutes).select(*visit, "event_time", "action"), "visit_actions")
+    time_of = lambda action: F.when(F.col("action") == action, F.col("event_time"))
+    visits = actions.groupBy(*visit).agg(
+        F.min(time_of("page_view")).alias("view"), F.max(time_of("add_to_cart")).alias("cart"), F.max(time_of("purchase")).alias("purchase")
+    )
+    carts = actions.where("action = 'add_to_cart'").select(*visit, "event_time")
+    between = carts.join(visits.where("view < purchase"), visit).where("view < event_time AND event_time < purchase")
+    reached = visits.join(between.select(*visit).distinct().withColumn("purchased", F.lit(True)), visit, "left")
+    return reached.groupBy(F.col("session_start").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count("view").alias("viewed"), F.count_if(F.col("cart") > F.col("view")).alias("carted"),
+        F.count("purchased").alias("purchased"),
+    )
+
+
+VISIT_FUNNEL_SQL = EVENTS_SQL + """
+, n AS (SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS starts FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+s AS (SELECT *, sum(starts :: INTEGER) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM n),
+v AS (SELECT min(event_time) AS start, coalesce(list(event_time) FILTER (action = 'page_view'), []) AS views,
+        coalesce(list(event_time) FILTER (action = 'add_to_cart'), []) AS carts, coalesce(list(event_time) FILTER (action = 'purchase'), []) AS purchases
+      FROM s GROUP BY user_id, visit),
+f AS (SELECT *, list_filter(carts, lambda c: c > list_min(views)) AS later FROM v)
+SELECT CAST(start AS DATE) AS day, count(*) AS visits, count(*) FILTER (len(views) > 0) AS viewed, count(*) FILTER (len(later) > 0) AS carted,
+       count(*) FILTER (len(list_filter(purchases, lambda p: p > list_min(later))) > 0) AS purchased
+FROM f GROUP BY day
+"""
+
+
+def searches_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users look for and do not find: the sets of terms that no post holds, with their searches and users."""
+    return unanswered_searches(distinct_events(spark, data_dir), read_table(spark, data_dir, "posts"))
+
+
+def unanswered_searches(events: DataFrame, posts: DataFrame) -> DataFrame:
+    spark = events.sparkSession
+    terms = F.array_sort(F.array_distinct(tokens("query"))).alias("terms")
+    made = events.where("query IS NOT NULL").select(terms, "user_id").where("size(terms) > 0").groupBy("terms")
+    searches = publish(spark, made.agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users")), "searches_made")
+    held = publish(spark, posts.select("post_id", F.array_distinct(tokens("contents")).alias("held")), "post_terms")
+    missed = searches.join(answered(searches.select("terms"), held, "post_id"), "terms", "left_anti")
+    return missed.select(F.array_join("terms", " ").alias("terms"), "searches", "users")
+
+
+SEARCHES_WITHOUT_HITS_SQL = EVENTS_SQL + f"""
+, q AS (SELECT list_sort(list_distinct(regexp_extract_all(lower(query), {SQL_TOKEN}))) AS terms, user_id FROM e WHERE query IS NOT NULL),
+s AS (SELECT terms, count(*) AS searches, count(DISTINCT user_id) AS users FROM q WHERE len(terms) > 0 GROUP BY terms)
+SELECT array_to_string(terms, ' ') AS terms, searches, users FROM s
+WHERE NOT EXISTS (SELECT 1 FROM ({POST_TOKENS_SQL}) p WHERE list_has_all(p.tokens, s.terms))
+"""

@@ -334,7 +334,7 @@ def neighbour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time since the previous record of the same source file in event-time order."""
     records = read_table(spark, data_dir, "log_records").select("doc_id", "src_file", "clf_utc_ms", "ingested_at")
     timed = records.where("clf_utc_ms IS NOT NULL")
-    earlier = last_before(timed, "src_file", ["clf_utc_ms", "doc_id", "ingested_at"], F.col("clf_utc_ms"), "previous")
+    earlier = last_before(timed, "src_file", ["clf_utc_ms", "doc_id", "ingested_at"], {"previous": F.col("clf_utc_ms")})
     return earlier.select("doc_id", "src_file", "clf_utc_ms", (F.col("clf_utc_ms") - F.col("previous")).alias("gap_ms"))
 
 

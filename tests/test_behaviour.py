@@ -18,7 +18,10 @@ CASES = [
     (behaviour.purchases_with_last_search, behaviour.PURCHASES_WITH_LAST_SEARCH_SQL),
     (behaviour.views_before_purchase, behaviour.VIEWS_BEFORE_PURCHASE_SQL),
     (behaviour.user_action_table, behaviour.USER_ACTION_TABLE_SQL),
+    (behaviour.visit_funnel, behaviour.VISIT_FUNNEL_SQL),
+    (behaviour.searches_without_hits, behaviour.SEARCHES_WITHOUT_HITS_SQL),
     (audit.duplicate_audit_cube, audit.DUPLICATE_AUDIT_CUBE_SQL),
+    (audit.unusual_source_days, audit.UNUSUAL_SOURCE_DAYS_SQL),
 ]
 START = datetime(2024, 3, 4)
 
@@ -72,12 +75,47 @@ def test_rows_within_an_interval(sides, frames, rows_per_task):
 def test_a_busy_key_is_spread_by_position(spark):
     """All rows are of one key and one hour, and still no range of rows holds much more than its share."""
     rows = spark.range(4000).select(F.lit("k").alias("k"), "id")
-    found = last_before(rows, "k", ["id"], F.when(F.col("id") % 1000 == 0, F.col("id")), "thousand").collect()
+    found = last_before(rows, "k", ["id"], {"thousand": F.when(F.col("id") % 1000 == 0, F.col("id"))}).collect()
     assert {r.id: r.thousand for r in found} == {i: (i - 1) // 1000 * 1000 if i else None for i in range(4000)}
     ranges = rows.repartitionByRange(8, "k", "id").groupBy(F.spark_partition_id()).count().collect()
     assert len(ranges) == 8 and max(r["count"] for r in ranges) < 1000
 
 
+def test_funnel_steps_need_strictly_later_events(spark):
+    at = lambda minutes: START + timedelta(minutes=minutes)
+    rows = [
+        (1, "page_view", at(0)), (1, "add_to_cart", at(1)), (1, "purchase", at(2)),
+        (2, "page_view", at(0)), (2, "add_to_cart", at(0)), (2, "purchase", at(2)),
+        (3, "add_to_cart", at(0)), (3, "page_view", at(1)), (3, "purchase", at(2)), (3, "add_to_cart", at(3)),
+        (4, "purchase", at(0)), (4, None, at(1)),
+        (5, "page_view", at(1430)), (5, "add_to_cart", at(1445)), (5, "purchase", at(1446)),
+        (5, "page_view", at(1476)), (5, "purchase", at(1507)),
+    ]
+    events = spark.createDataFrame(rows, "user_id bigint, action string, event_time timestamp_ntz")
+    day = START.date()
+    assert sorted(behaviour.funnel(events).collect()) == [(day, 5, 4, 3, 2), (day + timedelta(days=1), 1, 0, 0, 0)]
+    assert behaviour.funnel(events.limit(0)).count() == 0
+
+
+def test_searches_that_no_post_answers(spark):
+    made = [(1, "Red  shoe"), (2, "shoe red red"), (2, "blue"), (3, "shoe blue"), (3, "green"), (4, "!"), (4, None), (None, "green hat")]
+    events = spark.createDataFrame(made, "user_id bigint, query string")
+    posts = spark.createDataFrame([(1, "a red shoe"), (2, "blue"), (3, None), (4, "blue hat, red"), (4, "blue hat, red")], "post_id bigint, contents string")
+    missed = lambda some: sorted(behaviour.unanswered_searches(events, some).collect())
+    assert missed(posts) == [("blue shoe", 1, 1), ("green", 1, 1), ("green hat", 1, 0)]
+    assert missed(posts.limit(0)) == [("blue", 1, 1), ("blue shoe", 1, 1), ("green", 1, 1), ("green hat", 1, 0), ("red shoe", 2, 2)]
+    assert behaviour.unanswered_searches(events.limit(0), posts).count() == 0
+
+
+def test_days_at_exactly_twice_or_half_are_usual(spark):
+    per_day = {"steady": [2, 4, 1, 2], "bursts": [0, 0, 0, 1], "uneven": [1, 2, 5, 9]}
+    rows = [(s, i, 86_400_000 * day + i, "m") for s, days in per_day.items() for day, n in enumerate(days) for i in range(n)]
+    records = spark.createDataFrame(rows + rows[:5], "src_file string, clf_id bigint, clf_utc_ms bigint, message string")
+    day = lambda i: datetime(1970, 1, 1 + i).date()
+    found = sorted(audit_operators.unusual_days(records, 0, 4).collect())
+    assert found == [("bursts", day(3), 1, 0.0), ("uneven", day(0), 1, 3.5), ("uneven", day(3), 9, 3.5)]
+
+
 def test_cube_without_groups_and_with_unknown_owners(spark):
     groups = spark.createDataFrame([(0, "a", 1, 3), (0, "gone", 1, 2)], "slice_start bigint, src_file string, clf_id bigint, copies bigint")
     sources = spark.createDataFrame([("a", None, "t"), ("a", "z", None), ("a", "z", "q")], "src_file string, category string, team string")
