@@ -9,6 +9,7 @@ the copy maps back to the characters of the original.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 
 import pyarrow as pa
@@ -28,29 +29,39 @@ DIGIT = re.compile("[0-9]")
 #: Characters that look like an ASCII one: Cyrillic and Greek letters, then dots and at signs.
 LOOKALIKES = dict(zip("аеорсухіјѕԁԛԝһАВЕКМНОРСТХІЈЅοαινρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwhABEKMHOPCTXIJSoaivpABEZHIKMNOPTYX"))
 LOOKALIKES |= {"․": ".", "。": ".", "﹒": ".", "﹫": "@"}
-#: Full-width forms stand at a fixed distance from ASCII.
-FOLDED = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)})
-LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "！-～]")
-
-SPELLED = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0", "plus": "+"}
-_DIGIT_WORD = "(?:" + "|".join(SPELLED) + ")"
+#: Full-width forms stand at a fixed distance from ASCII; mathematical letters and digits decompose to it.
+STYLED = {chr(c): plain for c in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKD", chr(c))).isascii()}
+FOLDED = str.maketrans(LOOKALIKES | STYLED | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)})
+LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "！-～\U0001d400-\U0001d7ff]")
+
+#: The digits from zero to nine in English, German, French and Spanish, and other words read as one sign.
+DIGITS = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+SPELLED = {w: str(i) for language in DIGITS for i, w in enumerate(language.split())} | {"oh": "0", "zwo": "2", "plus": "+", "más": "+"}
+_DIGIT_WORD = "(?:" + "|".join(sorted(SPELLED, key=len, reverse=True)) + ")"
+_AT, _DOT = "(?:at|ät|klammeraffe|arobase|arroba)", "(?:dot|punkt|point|punto)"
 #: Rewrites: bracketed signs, "name at host dot tld" and "1 dot 2" in plain words, and spelled digits, also in groups.
 #: What is an identifier is left to the patterns above.
 DISGUISES = re.compile(
-    r"[ ]?(?P<at>[\[({<] ?at ?[\])}>])[ ]?|[ ]?(?P<dot>[\[({<] ?(?:dot|punkt|point|punto) ?[\])}>])[ ]?"
-    r"|(?<=[a-z0-9])(?P<said> at )(?=[a-z0-9-]+(?: dot [a-z0-9-]+)+\b)|(?<=[a-z0-9])(?P<then> dot )(?=[a-z0-9])"
-    rf"|\b(?P<digits>{_DIGIT_WORD}(?:[ ,-]{{1,3}}{_DIGIT_WORD})*)\b(?:(?<=plus)[ -](?=[0-9]))?",
+    rf"[ ]?(?P<at>[\[({{<] ?{_AT} ?[\])}}>])[ ]?|[ ]?(?P<dot>[\[({{<] ?{_DOT} ?[\])}}>])[ ]?"
+    rf"|(?<=[a-z0-9])(?P<said> {_AT} )(?=[a-z0-9-]+(?: {_DOT} [a-z0-9-]+)+\b)|(?<=[a-z0-9])(?P<then> {_DOT} )(?=[a-z0-9])"
+    rf"|\b(?P<digits>{_DIGIT_WORD}(?:[ ,-]{{1,3}}{_DIGIT_WORD})*)\b(?:(?:(?<=plus)|(?<=más))[ -](?=[0-9]))?",
     re.IGNORECASE,
 )
 #: What every rewrite needs, quick to look for in lower-cased bytes.
-SIGN = re.compile(rb"[\[({<] ?(?:at|dot|punkt|point|punto)\b")
-SPELLED_BYTES = {w.encode() for w in SPELLED}
+SIGN = re.compile(rf"[\[({{<] ?(?:{_AT}|{_DOT})| {_DOT} ".encode())
 ONLY_WORDS = bytes(b if chr(b) in "abcdefghijklmnopqrstuvwxyz0123456789" else 32 for b in range(256))
+#: The longest ASCII part of each word.
+SPELLED_BYTES = {max(w.encode().translate(ONLY_WORDS).split(), key=len) for w in SPELLED}
 
 
 def maybe_disguised(text: str) -> bool:
     low = text.encode("utf-8", "replace").lower()
-    return b" dot " in low or SIGN.search(low) is not None or not SPELLED_BYTES.isdisjoint(low.translate(ONLY_WORDS).split())
+    return SIGN.search(low) is not None or not SPELLED_BYTES.isdisjoint(low.translate(ONLY_WORDS).split())
 
 
 def luhn(digits: str) -> bool:

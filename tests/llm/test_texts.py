@@ -177,6 +177,15 @@ def test_personal_data_as_written_and_disguised():
     ("phone", "plus one, five five five, zero one zero, nine nine nine nine"),
     ("card", "four one one one, " + "one one one one, " * 2 + "one one one one"),
     ("email", "jo at mail7 dot x dot org"),
+    ("phone", "plus vier neun drei null fünf fünf fünf null eins zwo drei"),
+    ("email", "jo klammeraffe mail punkt org"),
+    ("phone", "plus trois trois, zéro un, deux quatre, cinq six, sept huit neuf"),
+    ("email", "jo (arobase) mail point org"),
+    ("phone", "más tres cuatro cinco cinco cinco cero uno dos siete ocho nueve"),
+    ("phone", "más 34 555 cero uno dos siete"),
+    ("email", "jo arroba mail punto org"),
+    ("ip", "uno nueve dos punto 168 punto cero punto seis"),
+    ("email", "\U0001d423\U0001d428@\U0001d426ail.org"),
 ])
 def test_personal_data_spelled_in_parts(kind, hidden):
     text = f"It is {hidden}; one of two, or three."
@@ -184,7 +193,8 @@ def test_personal_data_spelled_in_parts(kind, hidden):
     assert personal_data.masked(text) == f"It is <{kind}>; one of two, or three."
 
 
-@pytest.mark.parametrize("text", ["one, two, three, four, five, six, seven, eight, nine", "3 dot 5 or one dot two dot three", "300 dot 1 dot 1 dot 1", "plus one or two"])
+@pytest.mark.parametrize("text", ["one, two, three, four, five, six, seven, eight, nine", "3 dot 5 or one dot two dot three", "300 dot 1 dot 1 dot 1", "plus one or two",
+    "ein Punkt, zwei Punkte, drei vier", "un point de plus, un deux trois", "dos o tres más, uno a uno"])
 def test_counting_in_words_is_no_personal_data(text):
     assert personal_data.spans_of(text) == []
 
