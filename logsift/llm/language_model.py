@@ -1,7 +1,7 @@
 """Token log-probabilities from corpus counts and a log-bilinear neural model.
 
-Words fall into classes: the most frequent words have one each, the others share classes by their
-ending.  A log-bilinear model predicts the class of a token from the two classes before it: their
+Words fall into classes: the most frequent words have one each, the more the larger the vocabulary, and
+the others share classes by their ending.  A log-bilinear model predicts the class of a token from the two classes before it: their
 vectors, each through its own matrix, add up to a predicted vector, and a class's score is its product
 with that vector plus a bias.  Within a class, a word's probability follows its count in the corpus.
 Together these are normalised over all words, unseen ones included.
@@ -27,9 +27,8 @@ from logsift.sources.sinks import publish
 
 #: The token after each text's last word; no word can hold white space.
 END = b"\n"
-#: Classes of single frequent words, and classes shared by ending.
-SINGLE, SHARED = 256, 256
-CLASSES, WIDTH = SINGLE + SHARED, 16
+#: Classes shared by ending, the most classes of single words (a task holds tables of all pairs of classes), and the length of vectors.
+SHARED, MOST_SINGLE, WIDTH = 256, 2048, 16
 #: At most so many frequent words are known to every task; the others' counts are joined.
 FREQUENT = 100_000
 #: Distinct words a task counts before it passes its counts on.
@@ -40,24 +39,28 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def single_classes(distinct: int) -> int:
+    """How many words have a class of their own in a vocabulary of ``distinct`` words: its square root."""
+    return min(MOST_SINGLE, 1 + int(distinct**0.5))
+
+
 @dataclass
 class Model:
     """Context vectors, a matrix per context place, output vectors and biases, as one flat vector of values."""
 
     values: np.ndarray
 
-    SIZES = (CLASSES * WIDTH, 2 * WIDTH * WIDTH, CLASSES * WIDTH, CLASSES)
-
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        r, c, q, b = np.split(self.values, np.cumsum(self.SIZES)[:-1])
-        return r.reshape(CLASSES, WIDTH), c.reshape(2, WIDTH, WIDTH), q.reshape(CLASSES, WIDTH), b
+        classes = (len(self.values) - 2 * WIDTH * WIDTH) // (2 * WIDTH + 1)
+        r, c, q, b = np.split(self.values, np.cumsum([classes * WIDTH, 2 * WIDTH * WIDTH, classes * WIDTH]))
+        return r.reshape(classes, WIDTH), c.reshape(2, WIDTH, WIDTH), q.reshape(classes, WIDTH), b
 
     @classmethod
     def start(cls, noise: np.ndarray, seed: int = 11) -> Model:
         """Small random vectors; biases that give each class its share of the corpus."""
         rng = np.random.default_rng(seed)
         mix = np.stack([np.eye(WIDTH), np.eye(WIDTH)])
-        vectors = rng.normal(0, 0.1, (2, CLASSES * WIDTH))
+        vectors = rng.normal(0, 0.1, (2, len(noise) * WIDTH))
         return cls(np.concatenate([vectors[0], mix.ravel(), vectors[1], np.log(noise)]))
 
     def scores(self) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +76,8 @@ def log_totals(two_before: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (np.log(np.maximum(total, 1e-37)) + shift_a[:, None] + shift_b[None, :]).astype(np.float32)
 
 
-def scatter(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(rows, s, CLASSES) for s in steps.T], axis=1)
+def scatter(rows: np.ndarray, steps: np.ndarray, classes: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, s, classes) for s in steps.T], axis=1)
 
 
 def train(model: Model, classes: np.ndarray, noise: np.ndarray, seen: np.ndarray, rng: np.random.Generator, samples: int = 64, batch: int = 4096, rate: float = 0.05) -> None:
@@ -83,19 +86,19 @@ def train(model: Model, classes: np.ndarray, noise: np.ndarray, seen: np.ndarray
     All tokens of a batch are told apart from the same ``samples`` draws of the noise distribution.
     """
     r, c, q, b = model.parts()
-    log_noise = np.log(samples * noise)
+    log_noise, n = np.log(samples * noise), len(noise)
     for start in range(2, len(classes), batch):
         w = classes[start : start + batch]
         first, second = classes[start - 2 : start - 2 + len(w)], classes[start - 1 : start - 1 + len(w)]
         a1, a2 = r[first], r[second]
         h = a1 @ c[0] + a2 @ c[1]
-        drawn = rng.choice(CLASSES, samples, p=noise)
+        drawn = rng.choice(n, samples, p=noise)
         own = 1 / (1 + np.exp(-np.clip((h * q[w]).sum(axis=1) + b[w] - log_noise[w], -30, 30))) - 1
         other = 1 / (1 + np.exp(-np.clip(h @ q[drawn].T + b[drawn] - log_noise[drawn], -30, 30)))
         back = own[:, None] * q[w] + other @ q[drawn]
-        dq = scatter(w, own[:, None] * h) + scatter(drawn, other.T @ h)
-        db = np.bincount(w, own, CLASSES) + np.bincount(drawn, other.sum(axis=0), CLASSES)
-        dr = scatter(first, back @ c[0].T) + scatter(second, back @ c[1].T)
+        dq = scatter(w, own[:, None] * h, n) + scatter(drawn, other.T @ h, n)
+        db = np.bincount(w, own, n) + np.bincount(drawn, other.sum(axis=0), n)
+        dr = scatter(first, back @ c[0].T, n) + scatter(second, back @ c[1].T, n)
         grad = np.concatenate([dr.ravel(), (a1.T @ back).ravel(), (a2.T @ back).ravel(), dq.ravel(), db]) / len(w)
         seen += grad**2
         model.values -= rate * grad / np.sqrt(seen)
@@ -107,9 +110,12 @@ class Classes:
     def __init__(self, single: list[bytes]) -> None:
         self.single = {w: i for i, w in enumerate(single)}
 
+    def __len__(self) -> int:
+        return len(self.single) + SHARED
+
     def __call__(self, word: bytes) -> int:
         own = self.single.get(word)
-        return SINGLE + zlib.crc32(word[-2:]) % SHARED if own is None else own
+        return len(self.single) + zlib.crc32(word[-2:]) % SHARED if own is None else own
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, text_col: str) -> DataFrame:
@@ -156,14 +162,14 @@ def class_sizes(counts: DataFrame, classes: Classes) -> tuple[np.ndarray, np.nda
     """Tokens and distinct words of every class."""
 
     def add(batches):
-        totals = np.zeros((2, CLASSES), np.int64)
+        totals = np.zeros((2, len(classes)), np.int64)
         for batch in batches:
             own = np.fromiter(map(classes, batch.column(0).to_pylist()), np.int64, batch.num_rows)
             np.add.at(totals[0], own, batch.column(1).to_numpy())
-            totals[1] += np.bincount(own, minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), *map(pa.array, totals)], names=["class", "n", "words"])
+            totals[1] += np.bincount(own, minlength=len(classes))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(classes)), pa.int32()), *map(pa.array, totals)], names=["class", "n", "words"])
 
-    out = np.zeros((2, CLASSES), np.int64)
+    out = np.zeros((2, len(classes)), np.int64)
     for row in counts.mapInArrow(add, "class INT, n BIGINT, words BIGINT").groupBy("class").agg(F.sum("n"), F.sum("words")).collect():
         out[:, row[0]] = row[1:]
     return out[0], out[1]
@@ -211,7 +217,7 @@ def token_scores(
     counts = count_tokens(spark, learned, text_col)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = frequent_words(counts)
-    classes = Classes([END, *(w for w in frequent if w != END)][:SINGLE])
+    classes = Classes([END, *(w for w in frequent if w != END)][: single_classes(distinct)])
     sizes, words = class_sizes(counts, classes)
     model = train_everywhere(spark, learned, id_col, text_col, classes, sizes, rounds)
     known = {w: np.log10(n + 1) for w, n in frequent.items()}

@@ -283,9 +283,13 @@ def test_language_model_counts_and_normalises(spark, odd_docs, no_docs):
     assert language_model.token_scores(spark, odd_docs, F.lit(False)).where("n_known > 0 OR train_tokens > 0").count() == 0
 
 
+def test_single_word_classes_follow_the_vocabulary():
+    assert [language_model.single_classes(n) for n in (0, 100, 250_000, 10**9)] == [1, 11, 501, language_model.MOST_SINGLE]
+
+
 def test_class_probabilities_sum_to_one():
     rng = np.random.default_rng(7)
-    model = language_model.Model.start(np.full(language_model.CLASSES, 1 / language_model.CLASSES))
+    model = language_model.Model.start(np.full(512, 1 / 512))
     model.values += rng.normal(0, 0.3, len(model.values))
     two_before, before = model.scores()
     totals = language_model.log_totals(two_before, before)
