@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.text import tokens
 from logsift.operators import summaries
 from logsift.operators.keyed import session_starts
+from logsift.operators.overlap import common_members
 from logsift.operators.search import answered
 from logsift.operators.timelines import as_of_join, interval_join
 from logsift.plans.search import POST_TOKENS_SQL, SQL_TOKEN
@@ -167,3 +168,19 @@ s AS (SELECT terms, count(*) AS searches, count(DISTINCT user_id) AS users FROM
 SELECT array_to_string(terms, ' ') AS terms, searches, users FROM s
 WHERE NOT EXISTS (SELECT 1 FROM ({POST_TOKENS_SQL}) p WHERE list_has_all(p.tokens, s.terms))
 """
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the five other pages that most of its visitors have also viewed."""
+    views = distinct_events(spark, data_dir).where("action = 'page_view'")
+    order = Window.partitionBy("page").orderBy(F.desc("common"), "other")
+    ranked = common_members(views, "page", "user_id").withColumn("rank", F.row_number().over(order)).where("rank <= 5")
+    return ranked.select("page", "rank", F.col("other").alias("other_page"), F.col("common").alias("common_users"))
+
+
+RELATED_PAGES_SQL = EVENTS_SQL + """
+, v AS (SELECT DISTINCT user_id, page FROM e WHERE action = 'page_view' AND page IS NOT NULL),
+c AS (SELECT a.page, b.page AS other_page, count(*) AS common_users FROM v a JOIN v b USING (user_id) WHERE a.page != b.page GROUP BY ALL)
+SELECT page, row_number() OVER (PARTITION BY page ORDER BY common_users DESC, other_page) AS rank, other_page, common_users FROM c
+QUALIFY rank <= 5
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators import audit as audit_operators
 from logsift.operators import summaries
+from logsift.operators.overlap import common_members
 from logsift.operators.timelines import as_of_join, interval_join, last_before
 from logsift.plans import audit, behaviour
 from tests.conftest import as_bag, assert_same, duck
@@ -20,6 +21,7 @@ CASES = [
     (behaviour.user_action_table, behaviour.USER_ACTION_TABLE_SQL),
     (behaviour.visit_funnel, behaviour.VISIT_FUNNEL_SQL),
     (behaviour.searches_without_hits, behaviour.SEARCHES_WITHOUT_HITS_SQL),
+    (behaviour.related_pages, behaviour.RELATED_PAGES_SQL),
     (audit.duplicate_audit_cube, audit.DUPLICATE_AUDIT_CUBE_SQL),
     (audit.unusual_source_days, audit.UNUSUAL_SOURCE_DAYS_SQL),
 ]
@@ -107,6 +109,22 @@ def test_searches_that_no_post_answers(spark):
     assert behaviour.unanswered_searches(events.limit(0), posts).count() == 0
 
 
+@pytest.mark.parametrize("groups_per_block,rows_per_task", [(1000, 250_000), (7, 90)])
+def test_common_members_of_groups(spark, groups_per_block, rows_per_task):
+    rng = random.Random(5)
+    rows = [(f"g{rng.randrange(40)}", rng.randrange(60)) for _ in range(500)]
+    rows += [(f"g{i}", 1000) for i in range(40)] + [("g0", i) for i in range(60)] + [("alone", 2000), (None, 1), ("g1", None)]
+    sets = {}
+    for group, member in rows:
+        if group is not None and member is not None:
+            sets.setdefault(group, set()).add(member)
+    expected = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a != b and sets[a] & sets[b]}
+    df = spark.createDataFrame(rows, "page string, user bigint")
+    found = common_members(df, "page", "user", groups_per_block, rows_per_task).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert common_members(df.limit(0), "page", "user").count() == 0
+
+
 def test_days_at_exactly_twice_or_half_are_usual(spark):
     per_day = {"steady": [2, 4, 1, 2], "bursts": [0, 0, 0, 1], "uneven": [1, 2, 5, 9]}
     rows = [(s, i, 86_400_000 * day + i, "m") for s, days in per_day.items() for day, n in enumerate(days) for i in range(n)]
