@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.session import work_path
 from logsift.sources.sinks import publish
 
 DAY_MS = 86_400_000
@@ -92,6 +93,32 @@ def salted_join(
     return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
 
 
+def stored_join(facts: DataFrame, entities: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
+    """Inner join of two tables that are first stored in the same buckets of ``key``, as many as the larger one needs.
+
+    A key with more ``facts`` than a bucket should hold would fill one alone.  Its rows are stored apart,
+    evenly over files, and meet the few entities of such keys there.
+    """
+    spark = facts.sparkSession
+    hot = publish(spark, facts.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > rows_per_bucket), "hot_keys")
+    n_hot = hot.agg(F.sum("n")).first()[0] or 0
+    hot_keys = broadcast_if_small(hot.select(key))
+    buckets = max(8, -(-max(facts.count() - n_hot, entities.count()) // rows_per_bucket))
+
+    def stored(df: DataFrame, label: str) -> DataFrame:
+        path = work_path(spark, f"bucketed_{label}")
+        name = f"logsift_{label}_{path.rsplit('/', 1)[-1]}"
+        df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("overwrite").saveAsTable(name)
+        return spark.table(name)
+
+    joined = stored(facts.join(hot_keys, key, "left_anti"), "facts").join(stored(entities, "entities"), key)
+    if n_hot:
+        apart = facts.join(hot_keys, key, "left_semi").repartition(-(-n_hot // rows_per_bucket))
+        of_hot = broadcast_if_small(entities.join(hot_keys, key, "left_semi"))
+        joined = joined.unionByName(publish(spark, apart, "hot_facts").join(of_hot, key))
+    return joined.select(*facts.columns, *[c for c in entities.columns if c != key])
+
+
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_name: str, right_name: str) -> DataFrame:
     """Each key with the sorted lists of its values on both sides; a missing side is empty.

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from logsift.operators import keyed
 from logsift.operators.keyed import broadcast_if_small, ms_to_day, not_nan
 from logsift.operators.timelines import last_before
-from logsift.session import prepare, work_path
 from logsift.sources.tables import read_table
 
 # The chat span is split at this instant into a first and a second half.
@@ -33,22 +32,10 @@ FROM profile_changes c JOIN profiles p ON c.doc_id = p.doc_id
 
 
 def join_copartitioned(spark: SparkSession, data_dir: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Profiles and changes stored bucketed by doc_id, then joined without a new shuffle.
-
-    Both tables get as many buckets as the larger one needs.
-    """
-    prepare(spark)
+    """Profiles and changes stored bucketed by doc_id, then joined without a new shuffle."""
     changes = read_table(spark, data_dir, "profile_changes").select("change_id", "doc_id", "op", "version")
     profiles = read_table(spark, data_dir, "profiles").select("doc_id", "first_name", "last_name")
-    buckets = max(8, -(-max(changes.count(), profiles.count()) // rows_per_bucket))
-    names = []
-    for label, df in (("changes", changes), ("profiles", profiles)):
-        path = work_path(spark, f"bucketed_{label}")
-        name = f"logsift_{label}_{path.rsplit('/', 1)[-1]}"
-        df.write.bucketBy(buckets, "doc_id").sortBy("doc_id").option("path", path).mode("overwrite").saveAsTable(name)
-        names.append(name)
-    c, p = spark.table(names[0]), spark.table(names[1])
-    return c.join(p, "doc_id").select("change_id", "doc_id", "op", "version", "first_name", "last_name")
+    return keyed.stored_join(changes, profiles, "doc_id", rows_per_bucket)
 
 
 def _distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,15 @@ def test_copartitioned_join_has_no_exchange(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_stored_join_spreads_a_hot_key(spark):
+    rows = [(1, i % 7) for i in range(500)] + [(2, i) for i in range(120)] + [(3, 1), (5, 2), (None, 5)]
+    small = [(1, "a"), (1, "a2"), (3, "c"), (4, "d"), (None, "n")]
+    joined = keyed.stored_join(spark.createDataFrame(rows, "k int, v int"), spark.createDataFrame(small, "k int, name string"), "k", 100)
+    assert as_bag(joined.collect()) == as_bag((k, v, name) for k, v in rows for other, name in small if k is not None and k == other)
+    tasks = joined.where("k = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 5 and max(r["count"] for r in tasks) <= 400
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join_on_a_hot_key(spark, how):
     # key 1 is hot and its rows repeat exactly; key 2 is hot but has no small rows
