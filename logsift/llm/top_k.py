@@ -4,11 +4,13 @@ Vectors are rotated onto the principal directions of the whole set, so that the
 carry most of every product, and packed into blocks by descending length.  For a query and a vector, the
 product of the first components plus the product of the remaining lengths (Cauchy-Schwarz) bounds the
 score from above; only pairs whose bound reaches the query's k-th best score so far are computed in full.
-The longest vectors are searched first and give every query a threshold for the rest.
+The longest vectors are searched first and give every query a threshold for the rest.  A block of queries is
+then sent only to those blocks whose longest vector could still reach one of its thresholds.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from logsift.sources.sinks import publish
 #: Vectors and queries of one block, vectors compared between two looks at the threshold, and leading components.
 VECTORS, QUERIES, STEP, LEADING = 4096, 512, 512, 16
 
-PACKED = "block BIGINT, ids ARRAY<BIGINT>, vectors BINARY, width INT"
+PACKED = "block BIGINT, ids ARRAY<BIGINT>, vectors BINARY, width INT, lengths ARRAY<DOUBLE>"
 
 
 def whole_numbers(vector: Column, scale: int) -> Column:
@@ -45,9 +47,11 @@ def packed(rows: DataFrame, size: int) -> DataFrame:
                 width = max(1, int(lengths.max()))
                 dense = np.zeros((len(part), width), np.int64)
                 dense[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
+                long = np.sqrt(np.square(dense.astype(float)).sum(axis=1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([0]), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([dense.tobytes()], pa.binary()), pa.array([width], pa.int32())],
-                    names=["block", "ids", "vectors", "width"],
+                    [pa.array([0]), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([dense.tobytes()], pa.binary()),
+                     pa.array([width], pa.int32()), pa.array([long.tolist()], pa.list_(pa.float64()))],
+                    names=["block", "ids", "vectors", "width", "lengths"],
                 )
 
     return rows.select("id", "vector").mapInArrow(pack, PACKED).withColumn("block", F.monotonically_increasing_id())
@@ -109,6 +113,30 @@ def search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray,
     return tuple(best)
 
 
+def length_class(length: Column) -> Column:
+    """Lengths in steps of a ninth or so: at most some hundred classes, whatever the number of vectors."""
+    return F.floor(F.log2(F.greatest(length, F.lit(1.0))) * 8).cast("int")
+
+
+def worth_comparing(asked: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every block of queries beside each block of vectors that could hold a better score for one of its queries.
+
+    No product exceeds the product of the lengths, so a query with threshold ``floor`` needs only vectors of
+    length floor / its own length.  Blocks of vectors are spread over the lanes of the class of their greatest
+    length, and queries go to all lanes of the classes that they can use.
+    """
+    blocks = blocks.withColumn("longest", F.array_max("lengths")).withColumn("class", length_class(F.col("longest"))).drop("lengths")
+    lanes = {r["class"]: r["count"] for r in blocks.groupBy("class").count().collect()}
+    needed = F.zip_with("floor", "query_lengths", lambda floor, own: F.when(own > 0, (floor - 1) / (own * (1 + 1e-6))).otherwise(float("-inf")))
+    asked = asked.withColumn("needed", F.array_min(needed)).drop("query_lengths")
+    all_lanes = F.from_json(F.lit(json.dumps([{"class": c, "lanes": n} for c, n in lanes.items()])), "ARRAY<STRUCT<class: INT, lanes: INT>>")
+    usable = F.filter(all_lanes, lambda c: c["class"] >= length_class(F.col("needed")))
+    asked = asked.withColumn("use", F.explode(usable)).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("use.lanes") - 1)))
+    lane = F.pmod(F.xxhash64("block"), F.try_element_at(F.map_from_entries(all_lanes), F.col("class"))).cast("int")
+    met = asked.withColumn("class", F.col("use.class")).drop("use").join(blocks.withColumn("lane", lane), ["class", "lane"])
+    return met.where("longest >= needed").drop("class", "lane", "longest", "needed")
+
+
 def nearest(
     spark: SparkSession, rows: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -144,7 +172,7 @@ def nearest(
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(row), r["query_block"])), *map(pa.array, (row, query_ids[row], found, score))], names=["query_block", "row", "query_id", "vec_id", "score"])
 
     out = "query_block BIGINT, row BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
-    asked = queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.col("width").alias("query_width"))
+    asked = queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.col("width").alias("query_width"), F.col("lengths").alias("query_lengths"))
     opening = publish(spark, asked.mapInArrow(compare, out), "search-opening")
     floors = opening.groupBy("query_block", "row").agg(F.when(F.count("*") == k, F.min("score").cast("double")).otherwise(float("-inf")).alias("floor"))
     floors = floors.groupBy("query_block").agg(F.sort_array(F.collect_list(F.struct("row", "floor"))).alias("known"))
@@ -152,11 +180,7 @@ def nearest(
     asked = asked.join(floors, "query_block", "left").withColumn(
         "floor", F.transform(F.sequence(F.lit(0), F.size("query_ids") - 1), lambda i: F.coalesce(F.try_element_at("known", i.cast("long")), F.lit(float("-inf"))))
     ).drop("known")
-    # The stated queries meet every block: each vector block has one lane, each query block goes to all lanes.
-    others = vectors.where(~F.col("block").isin([r.block for r in first]))
-    lanes = max(1, others.count())
-    asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    met = asked.join(others.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int")), "lane")
+    met = worth_comparing(asked, vectors.where(~F.col("block").isin([r.block for r in first])))
     pairs = opening.union(met.mapInArrow(compare, out))
     order = Window.partitionBy("query_block", "row").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,3 +1,4 @@
+import math
 import random
 
 from logsift.llm import top_k, url_filter
@@ -73,3 +74,27 @@ def test_nearest_equals_brute_force(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
         assert sorted(best) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:10])]
     assert top_k.nearest(spark, df.limit(0), df["vec_id"] % 100 == 0).count() == 0
+
+
+def test_queries_meet_only_blocks_that_are_long_enough(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "VECTORS", 16)
+    monkeypatch.setattr(top_k, "QUERIES", 4)
+    compared = []
+
+    def counted(asked, blocks, pairs=top_k.worth_comparing):
+        met = pairs(asked, blocks)
+        compared.append((met.count(), asked.count() * blocks.count()))
+        return met
+
+    monkeypatch.setattr(top_k, "worth_comparing", counted)
+    rng = random.Random(2)
+    vectors = {i: [rng.gauss(0, 1) * 2 ** (i % 12) for _ in range(6)] for i in range(1200)} | {1200: [0.0] * 6, 1201: [1.0] * 6}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = {}
+    for r in top_k.nearest(spark, df, df["vec_id"] % 100 == 0, k=3).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
+    for query in range(0, 1201, 100):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
+        assert sorted(found[query]) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:3])]
+    assert 0 < compared[0][0] < compared[0][1] / 2
