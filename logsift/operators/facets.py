@@ -58,8 +58,7 @@ def terms(
         top = top.withColumn("other_doc_count", F.lit(0).cast("bigint"))
         cols.append("other_doc_count")
     elif with_remainder:
-        # The buckets' doc counts sum to the non-null term rows: a count, with no shuffle by term.
-        total = doc_terms.filter(F.col(key_col).isNotNull()).count()
+        total = F.coalesce(buckets.agg(F.sum("doc_count")).scalar(), F.lit(0))
         returned = F.sum("doc_count").over(Window.partitionBy())
         top = top.withColumn("other_doc_count", (total - returned).cast("bigint"))
         cols.append("other_doc_count")

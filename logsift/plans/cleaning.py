@@ -31,7 +31,11 @@ def clean_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = ["ingested_at", "doc_id", *[c for c in records.columns if c not in (*same, "ingested_at", "doc_id")]]
     first = records.groupBy(*same).agg(F.min(F.struct(*rest)).alias("first"), F.count(F.lit(1)).alias("deliveries"))
     cleaned = publish(spark, first.select(*same, "first.*", "deliveries").select(*records.columns, "deliveries"), "log_records_clean")
-    publish(spark, records.exceptAll(cleaned.select(*records.columns)), "log_records_removed")
+    # Only records delivered more than once have rows to remove, so the others are not compared again.
+    again = cleaned.where("deliveries > 1").select(*records.columns)
+    keys = broadcast_if_small(again.select(F.struct(*same).alias("again")))
+    rows = records.join(keys, F.struct(*same).eqNullSafe(F.col("again")), "left_semi")
+    publish(spark, rows.exceptAll(again), "log_records_removed")
     return cleaned
 
 
