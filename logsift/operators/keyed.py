@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.session import work_path
+from logsift.session import remove_later, work_path
 from logsift.sources.sinks import publish
 
 DAY_MS = 86_400_000
@@ -108,6 +108,7 @@ def stored_join(facts: DataFrame, entities: DataFrame, key: str, rows_per_bucket
     def stored(df: DataFrame, label: str) -> DataFrame:
         path = work_path(spark, f"bucketed_{label}")
         name = f"logsift_{label}_{path.rsplit('/', 1)[-1]}"
+        remove_later(lambda: spark.sql(f"DROP TABLE IF EXISTS {name}"))
         df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("overwrite").saveAsTable(name)
         return spark.table(name)
 

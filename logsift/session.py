@@ -3,7 +3,8 @@
 Jobs that write tables (snapshots, sinks, layouts) put them under the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors and
 survives the loss of any one of them.  Each run gets its own fresh subfolder, so a
-job never touches output it did not create.
+job never touches output it did not create.  ``without_leftovers`` removes what jobs
+have written there once their result is stored elsewhere.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +25,10 @@ SESSION_DEFAULTS = {
 }
 
 
+#: For each open ``without_leftovers`` block, how to remove what was made in it.
+_removals: list[list[Callable[[], object]]] = []
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on (UTC session time zone, AQE)."""
     for key, value in SESSION_DEFAULTS.items():
@@ -53,5 +60,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for the output of one job run."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "logsift", name, uuid.uuid4().hex)
+    path = os.path.join(checkpoint_root(spark), "logsift", name, uuid.uuid4().hex)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    remove_later(lambda: folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True))
+    return path
+
+
+def remove_later(removal: Callable[[], object]) -> None:
+    """Call ``removal`` at the end of the innermost ``without_leftovers`` block, if there is one."""
+    if _removals:
+        _removals[-1].append(removal)
+
+
+@contextmanager
+def without_leftovers() -> Iterator[None]:
+    """Remove at the end of the block every table that jobs have written to the shared folder within it.
+
+    Results read those tables, so write them elsewhere before the block ends.  Nothing else is removed:
+    neither tables of earlier runs nor what the block has written to paths of its own.
+    """
+    _removals.append([])
+    try:
+        yield
+    finally:
+        for removal in reversed(_removals.pop()):
+            removal()

@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from logsift.functions.access import typed_request
 from logsift.operators import sampling
 from logsift.operators.keyed import null_safe_join
 from logsift.plans import cleaning, keyed, layout
+from logsift.session import checkpoint_root, without_leftovers
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -79,6 +81,29 @@ def test_visits_match_a_plain_loop(spark):
     assert sorted(map(tuple, cleaning.visits(messages).collect()), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_removed_deliveries(spark, request, which, monkeypatch):
+    written = {}
+    monkeypatch.setattr(cleaning, "publish", lambda spark, df, name: written.setdefault(name, df))
+    data_dir = request.getfixturevalue(which)
+    cleaning.clean_log_table(spark, data_dir)
+    assert_same(written["log_records_removed"], data_dir, """
+        SELECT * EXCLUDE (place) FROM (SELECT *, row_number() OVER (PARTITION BY src_file, clf_id, clf_utc_ms, message
+          ORDER BY ingested_at, doc_id) AS place FROM log_records) WHERE place > 1""")
+
+
+def test_nothing_is_left_but_the_result(spark, sf001, tmp_path):
+    written = lambda: {p for p in Path(checkpoint_root(spark)).glob("logsift/*/*") if p.is_dir()}
+    before, tables = written(), len(spark.catalog.listTables())
+    with without_leftovers():
+        keyed.join_copartitioned(spark, sf001).write.parquet(str(tmp_path / "joined"))
+        cleaning.clean_log_table(spark, sf001).write.parquet(str(tmp_path / "clean"))
+        assert written() > before and len(spark.catalog.listTables()) > tables
+    assert written() == before and len(spark.catalog.listTables()) == tables
+    assert spark.read.parquet(str(tmp_path / "joined")).count() > 0
+    assert_same(spark.read.parquet(str(tmp_path / "clean")), sf001, cleaning.CLEAN_LOG_TABLE_SQL)
+
+
 def test_null_keys_match_null_keys(spark):
     left = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "k int, l string")
     right = spark.createDataFrame([(1, "x"), (None, "y"), (4, "z")], "k int, r string")
