@@ -37,6 +37,17 @@ def last_before(df: DataFrame, key: str, order: list[str], values: dict[str, Col
     return joined.select(*df.columns, *[F.coalesce(out, f"_carried_{out}.{out}").alias(out) for out in values])
 
 
+def streaks(df: DataFrame, key: str, order: list[str], holds: Column) -> DataFrame:
+    """The rows for which ``holds`` is true, with the ``streak`` that each belongs to.
+
+    A streak is a run of such rows of one key in ``order`` with no other row between them.  It is named by
+    the row before it, and null for a run that begins with the key's first row.  ``order`` tells all rows of a
+    key apart.  A null condition counts as false.
+    """
+    marked = df.withColumn("_holds", F.coalesce(holds, F.lit(False)))
+    return last_before(marked, key, order, {"streak": F.when(~F.col("_holds"), F.struct(*order))}).where("_holds").drop("_holds")
+
+
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, ties: list[str]) -> DataFrame:
     """Each row of ``left`` with the latest row of ``right`` that has the same key and an earlier time.
 
