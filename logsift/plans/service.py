@@ -51,28 +51,28 @@ FROM r GROUP BY ALL
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells in which an endpoint answered at least three requests in a row with a server error."""
+    """Spells in which a log source answered at least three requests in a row with a server error."""
     return failures_in_a_row(requests(read_table(spark, data_dir, "log_records")), at_least=3)
 
 
 def failures_in_a_row(found: DataFrame, at_least: int) -> DataFrame:
-    """Per endpoint and spell its first and last failure, their number and the sources that saw them.
+    """Per source and spell its first and last failure, their number and that of the endpoints that failed.
 
-    Requests of the same moment stand in the order of source, id and message.
+    Requests of the same moment stand in the order of id and message.
     """
-    failed = streaks(found, "endpoint", ["clf_utc_ms", "src_file", "clf_id", "message"], F.col("status") >= SERVER_ERROR)
-    spells = failed.groupBy("endpoint", "streak").agg(
-        F.min("clf_utc_ms").alias("first"), F.max("clf_utc_ms").alias("last"), F.count(F.lit(1)).alias("failures"), F.count_distinct("src_file").alias("sources")
+    failed = streaks(found, "src_file", ["clf_utc_ms", "clf_id", "message"], F.col("status") >= SERVER_ERROR)
+    spells = failed.groupBy("src_file", "streak").agg(
+        F.min("clf_utc_ms").alias("first"), F.max("clf_utc_ms").alias("last"), F.count(F.lit(1)).alias("failures"), F.count_distinct("endpoint").alias("endpoints")
     )
     return spells.where(F.col("failures") >= at_least).select(
-        "endpoint", ms_to_timestamp("first").alias("first_failure"), ms_to_timestamp("last").alias("last_failure"), "failures", "sources"
+        "src_file", ms_to_timestamp("first").alias("first_failure"), ms_to_timestamp("last").alias("last_failure"), "failures", "endpoints"
     )
 
 
 FAILURE_STREAKS_SQL = REQUESTS_SQL + f"""
 , n AS (SELECT *, count(*) FILTER (status < {SERVER_ERROR}) OVER (
-          PARTITION BY endpoint ORDER BY clf_utc_ms, src_file, clf_id NULLS FIRST, message ROWS UNBOUNDED PRECEDING) AS answered FROM r)
-SELECT endpoint, make_timestamp(min(clf_utc_ms) * 1000) AS first_failure, make_timestamp(max(clf_utc_ms) * 1000) AS last_failure,
-       count(*) AS failures, count(DISTINCT src_file) AS sources
-FROM n WHERE status >= {SERVER_ERROR} GROUP BY endpoint, answered HAVING count(*) >= 3
+          PARTITION BY src_file ORDER BY clf_utc_ms, clf_id NULLS FIRST, message ROWS UNBOUNDED PRECEDING) AS answered FROM r)
+SELECT src_file, make_timestamp(min(clf_utc_ms) * 1000) AS first_failure, make_timestamp(max(clf_utc_ms) * 1000) AS last_failure,
+       count(*) AS failures, count(DISTINCT endpoint) AS endpoints
+FROM n WHERE status >= {SERVER_ERROR} GROUP BY src_file, answered HAVING count(*) >= 3
 """

@@ -43,5 +43,5 @@ def test_other_messages_take_no_part(spark):
     rows = [("s", 1, 5, "/a status=503 rt=7ms x")] * 2 + [("s", 2, 6, "started"), ("s", 3, None, "/a status=200 rt=1ms"), ("s", None, 5, "/a status=500 rt=9ms")]
     records = spark.createDataFrame(rows, "src_file STRING, clf_id BIGINT, clf_utc_ms BIGINT, message STRING")
     assert sorted((r.endpoint, r.status, r.response_ms) for r in service.requests(records).collect()) == [("/a", 500, 9), ("/a", 503, 7)]
-    assert [(r.failures, r.sources) for r in service.failures_in_a_row(service.requests(records), 2).collect()] == [(2, 1)]
+    assert [(r.failures, r.endpoints) for r in service.failures_in_a_row(service.requests(records), 2).collect()] == [(2, 1)]
     assert service.failures_in_a_row(service.requests(records.limit(0)), 1).count() == 0
