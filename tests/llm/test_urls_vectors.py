@@ -98,3 +98,13 @@ def test_queries_meet_only_blocks_that_are_long_enough(spark, monkeypatch):
         scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
         assert sorted(found[query]) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores[:3])]
     assert 0 < compared[0][0] < compared[0][1] / 2
+
+
+def test_copies_of_queries_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "LANES", 4)
+    blocks = spark.range(300).selectExpr("id AS block", "array(id) AS ids", "binary('') AS vectors", "1 AS width", "array(IF(id < 200, 1D, 9D)) AS lengths")
+    asked = spark.range(3).selectExpr("id AS query_block", "array(1D) AS query_lengths", "array(double('-inf')) AS floor")
+    met = top_k.worth_comparing(asked, blocks)
+    assert met.select("query_block", "block").distinct().count() == met.count() == 900
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
