@@ -157,8 +157,8 @@ def unanswered_searches(events: DataFrame, posts: DataFrame) -> DataFrame:
     terms = F.array_sort(F.array_distinct(tokens("query"))).alias("terms")
     made = events.where("query IS NOT NULL").select(terms, "user_id").where("size(terms) > 0").groupBy("terms")
     searches = publish(spark, made.agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users")), "searches_made")
-    held = publish(spark, posts.select("post_id", F.array_distinct(tokens("contents")).alias("held")), "post_terms")
-    missed = searches.join(answered(searches.select("terms"), held, "post_id"), "terms", "left_anti")
+    held = publish(spark, posts.select(F.array_distinct(tokens("contents")).alias("held")), "post_terms")
+    missed = searches.join(answered(searches.select("terms"), held), "terms", "left_anti")
     return missed.select(F.array_join("terms", " ").alias("terms"), "searches", "users")
 
 

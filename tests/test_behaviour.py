@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logsift.operators import audit as audit_operators
 from logsift.operators import summaries
 from logsift.operators.overlap import common_members
+from logsift.operators.search import answered
 from logsift.operators.timelines import as_of_join, interval_join, last_before
 from logsift.plans import audit, behaviour
 from tests.conftest import as_bag, assert_same, duck
@@ -109,6 +110,19 @@ def test_searches_that_no_post_answers(spark):
     assert behaviour.unanswered_searches(events.limit(0), posts).count() == 0
 
 
+@pytest.mark.parametrize("terms_per_task,sets_per_task", [(2_000_000, 500_000), (5_000, 70)])
+def test_sets_of_terms_that_a_document_holds(spark, terms_per_task, sets_per_task):
+    """Ten thousand documents with one frequent term: no set is joined to every document that may hold it."""
+    rng = random.Random(3)
+    some = lambda most: sorted({f"t{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(1, most))})
+    held, sets = [some(6) for _ in range(10_000)], sorted({tuple(some(4)) for _ in range(400)})
+    documents = spark.createDataFrame([(h,) for h in [*held, [], None]], "held array<string>")
+    searches = spark.createDataFrame([(list(s),) for s in sets], "terms array<string>")
+    found = answered(searches, documents, terms_per_task, sets_per_task)
+    expected = {s for s in sets if any(set(s) <= set(h) for h in held)}
+    assert sorted(tuple(r.terms) for r in found.collect()) == sorted(expected) and 0 < len(expected) < len(sets)
+
+
 @pytest.mark.parametrize("groups_per_block,rows_per_task", [(1000, 250_000), (7, 90)])
 def test_common_members_of_groups(spark, groups_per_block, rows_per_task):
     rng = random.Random(5)
