@@ -120,7 +120,7 @@ def window_members(spark: SparkSession, messages: DataFrame, root: str) -> DataF
 def _windowed_store(spark, grouped: DataFrame, root: str, name: str, keys: list[str], schema: str) -> DataFrame:
     """Keep the newest value of each window and key in a table divided by day."""
     out, chk = _paths(root, name)
-    jobs.run_available(jobs.upsert_sink(grouped, out, chk, keys, ["updated_in"], F.col("window_start").cast("date")))
+    jobs.run_stateful(spark, jobs.upsert_sink(grouped, out, chk, keys, ["updated_in"], F.col("window_start").cast("date")))
     return jobs.read_upserted(spark, out, schema, keys, ["updated_in"])
 
 
@@ -247,7 +247,7 @@ def user_sessions(spark: SparkSession, messages: DataFrame, root: str, pause: st
     time = lambda col, name: F.col(col).cast("timestamp_ntz").alias(name)
     closed = visits.select("user_id", time("visit.start", "session_start"), time("last", "session_end"), "events", "dwell_total")
     out, chk = _paths(root, "user_sessions")
-    jobs.run_available(jobs.file_sink(closed, out, chk))
+    jobs.run_stateful(spark, jobs.file_sink(closed, out, chk))
     still_open = jobs.open_state(spark, chk, "sessionWindowStateStoreSaveExec").select(
         "value.user_id", time("value.session_window.start", "session_start"), time("value.max", "session_end"),
         F.col("value.count").alias("events"), F.col("value.sum").alias("dwell_total"),
@@ -260,5 +260,5 @@ def silent_users(spark: SparkSession, messages: DataFrame, root: str) -> DataFra
     events, _ = decode_behaviour(messages)
     found = silences(events, "user_id", "event_time", 3_600_000, LATENESS)
     out, chk = _paths(root, "silent_users")
-    jobs.run_available(jobs.file_sink(found, out, chk))
+    jobs.run_stateful(spark, jobs.file_sink(found, out, chk))
     return spark.read.schema(found.schema).parquet(out)

@@ -20,11 +20,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+#: Parts of a stateful query's state, where the cluster is too small to need more.
+STATE_PARTS = 24
 
 
 def run_available(writer) -> None:
     """Start a stream writer that processes everything available now, and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+    _finish(writer.trigger(availableNow=True).start())
+
+
+def run_stateful(spark: SparkSession, writer) -> None:
+    """``run_available`` for a query that keeps state, with no more parts of state than the cores can use.
+
+    Every micro-batch commits files for each part, however little is in it, so the shuffle partitions that
+    suit a large table would make a stream spend its time on them.  A restarted query keeps the number of
+    parts that its checkpoint has.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), max(STATE_PARTS, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.trigger(availableNow=True).start()  # the query takes a copy of the settings
+    finally:
+        spark.conf.set(setting, before)
+    _finish(query)
+
+
+def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -1,67 +1,23 @@
-"""Keys that have gone silent, found by state and timers per key.
+"""Keys that have gone silent, found from the session windows of a stream.
 
-A key's events are kept as runs without a long pause, each with its first and last time, so the state of a
-key is a few numbers however many events it has.  Tasks make runs of their own events before the shuffle.
+A key's events without a long pause form one window, so the state of a key is its open window however many
+events it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
 
-def joined_runs(runs: Iterable[tuple[int, int]], pause_ms: int) -> list[tuple[int, int]]:
-    """Join runs (first, last) that are no more than ``pause_ms`` apart; the result is in order of time."""
-    out: list[tuple[int, int]] = []
-    for first, last in sorted(runs):
-        if out and first - out[-1][1] <= pause_ms:
-            out[-1] = out[-1][0], max(out[-1][1], last)
-        else:
-            out.append((first, last))
-    return out
+from logsift.streaming.jobs import event_ts
 
 
 def silences(events: DataFrame, key: str, time_col: str, pause_ms: int, lateness: str) -> DataFrame:
     """(key, last_event): times of events that no event of the same key follows within ``pause_ms``.
 
-    ``events`` is a stream with a BIGINT ``key`` and a TIMESTAMP_NTZ ``time_col``.  A silence is reported as
-    soon as the watermark shows that no event in time can end it; a key that returns can fall silent again.
+    ``events`` is a stream with a TIMESTAMP_NTZ ``time_col``.  A silence is reported as soon as the watermark
+    shows that no event in time can end it; a key that returns can fall silent again.
     """
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, times = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            order = np.lexsort((times, keys))
-            keys, times = keys[order], times[order]
-            starts = np.ones(len(keys), bool)
-            starts[1:] = (keys[1:] != keys[:-1]) | (times[1:] - times[:-1] > pause_ms)
-            ends = np.append(starts[1:], True)[: len(keys)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[starts]), pa.array(times[starts]), pa.array(times[ends])], names=["k", "first", "last"])
-
-    def follow(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = list(zip(*state.get)) if state.exists else []
-        for frame in frames:
-            known = joined_runs([*known, *zip(frame["first"].tolist(), frame["last"].tolist())], pause_ms)
-        now = state.getCurrentWatermarkMs()
-        over = [last for _, last in known if last + pause_ms <= now]
-        known = [(first, last) for first, last in known if last + pause_ms > now]
-        if known:
-            state.update(tuple(map(list, zip(*known))))
-            state.setTimeoutTimestamp(max(known[0][1] + pause_ms - 1, now + 1))
-        else:
-            state.remove()
-        yield pd.DataFrame({"k": [k[0]] * len(over), "last": over})
-
-    ms = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
-    timed = events.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), ms.alias("t")).mapInArrow(runs, "k BIGINT, first BIGINT, last BIGINT")
-    found = (
-        timed.withColumn("at", F.timestamp_millis("last")).withWatermark("at", lateness).groupBy("k")
-        .applyInPandasWithState(follow, "k BIGINT, last BIGINT", "first ARRAY<BIGINT>, last ARRAY<BIGINT>", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    return found.select(F.col("k").alias(key), F.timestamp_millis("last").cast("timestamp_ntz").alias("last_event"))
+    timed = events.where(F.col(key).isNotNull()).select(key, event_ts(time_col).alias("at")).withWatermark("at", lateness)
+    spells = timed.groupBy(key, F.session_window("at", f"{pause_ms} milliseconds")).agg(F.max("at").alias("last"))
+    return spells.select(key, F.col("last").cast("timestamp_ntz").alias("last_event"))
